@@ -8,6 +8,8 @@ columns stands in for it anywhere else.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -42,6 +44,10 @@ def read_log(spark: SparkSession, src: str, *, stream: bool = False,
     if stream:
         if max_per_trigger:
             opts.setdefault("maxFilesPerTrigger", str(max_per_trigger))
+        if os.path.isfile(src):
+            # A file stream watches a folder; a single log file is picked by name.
+            opts.setdefault("pathGlobFilter", os.path.basename(src))
+            src = os.path.dirname(src)
         return (spark.readStream.schema(LOG_SCHEMA).options(**opts)
                 .format(fmt).load(src).select(*LOG_COLUMNS))
     return spark.read.schema(LOG_SCHEMA).options(**opts).format(fmt).load(src).select(*LOG_COLUMNS)

@@ -134,8 +134,12 @@ def scan_swipe_table(spark: SparkSession, path: str, *, from_date=None, to_date=
 
 
 def write_swipe_parts(rows: DataFrame, folder: str) -> None:
-    """Write swipe-table rows into one data folder, partitioned by day and region."""
-    (rows.select(*SWIPE_TABLE_COLUMNS)
+    """Write swipe-table rows into one data folder, partitioned by day and region.
+
+    Rows are clustered by partition first, so each (day, region) is written
+    by one task as one file instead of one small file per task.
+    """
+    (rows.select(*SWIPE_TABLE_COLUMNS).repartition(*SWIPE_TABLE_PARTITIONS)
      .write.mode("overwrite").partitionBy(*SWIPE_TABLE_PARTITIONS).parquet(folder))
 
 

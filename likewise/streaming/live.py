@@ -137,7 +137,9 @@ def _serial_fn(min_likes: int, window_ms: int):
             if not alerted and likes >= min_likes:
                 alerted, alert = True, int(t)
         state.update((likes, alerted))
-        state.setTimeoutDuration(window_ms + DAY_MS)
+        # Freed once the watermark passes the end of the member's day.
+        state.setTimeoutTimestamp(max(int(window_start) + window_ms,
+                                      state.getCurrentWatermarkMs() + 1))
         if alert is not None:
             yield pd.DataFrame([(user_id, int(window_start), alert)],
                                columns=["user_id", "window_ms", "alert_ms"])
@@ -147,17 +149,22 @@ def _serial_fn(min_likes: int, window_ms: int):
 
 def serial_swiper_alerts(swipes: DataFrame, *, min_likes: int = 5,
                          window_ms: int = DAY_MS) -> DataFrame:
-    """One alert per (member, day) in the trigger that sees its ``min_likes``-th like."""
+    """One alert per (member, day) in the trigger that sees its ``min_likes``-th like.
+
+    The input carries a watermark on ``timestamp`` (the log reader's
+    de-duplication sets it); a member-day's count lives in state until the
+    watermark passes the end of the day.
+    """
     likes = (swipes.where(F.col("is_like")
                           & (F.coalesce(F.length("user_id"), F.lit(0)) > 0)
                           & (F.coalesce(F.length("target_id"), F.lit(0)) > 0)
                           & (F.col("user_id") != F.col("target_id")))
-             .select("user_id", "partition", "offset",
+             .select("user_id", "partition", "offset", "timestamp",
                      F.unix_millis("timestamp").alias("t"))
              .withColumn("window_ms", floor_ms(F.col("t"), window_ms)))
     alerts = likes.groupBy("user_id", "window_ms").applyInPandasWithState(
         _serial_fn(min_likes, window_ms), ALERT_SCHEMA, COUNT_STATE, "append",
-        GroupStateTimeout.ProcessingTimeTimeout)
+        GroupStateTimeout.EventTimeTimeout)
     return alerts.select("user_id", F.timestamp_millis("window_ms").alias("window_start"),
                          F.timestamp_millis("alert_ms").alias("alert_time"))
 
