@@ -68,9 +68,8 @@ def z_value(x: Column, y: Column, bits: int = RANK_BITS) -> Column:
     """Interleave the low ``bits`` bits of two ranks (x in the odd positions)."""
     z = F.lit(0).cast("long")
     for i in range(bits):
-        z = (z
-             | F.shiftleft(F.shiftright(x.cast("long"), i).bitwiseAND(1), 2 * i + 1)
-             | F.shiftleft(F.shiftright(y.cast("long"), i).bitwiseAND(1), 2 * i))
+        z = (z.bitwiseOR(F.shiftleft(F.shiftright(x.cast("long"), i).bitwiseAND(1), 2 * i + 1))
+             .bitwiseOR(F.shiftleft(F.shiftright(y.cast("long"), i).bitwiseAND(1), 2 * i)))
     return z
 
 
