@@ -109,3 +109,10 @@ def test_request_jobs_equal_duckdb(spark, request, name, folder):
 def test_replay_equals_batch_over_the_log(spark, sf001):
     replay = jobs.replay_log_matches(spark, sf001)
     assert replay.count() == replay.select("partition", "offset").distinct().count()
+
+
+def test_matcher_plan_has_one_exchange_and_pruned_scan(spark, sf001):
+    plan = jobs.detect_matches(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(lo") == 1
+    assert plan.count("Exchange") == 1
+    assert "ReadSchema: struct<request_id:bigint,received_at:timestamp,user_id:string,target_id:string,is_like:boolean>" in plan
