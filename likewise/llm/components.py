@@ -17,7 +17,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     every component is one star around its smallest id.  Each round is
     checkpointed; the driver sees only a checksum of it.
     """
-    edges = _links("a", "b", edges)
+    edges = _links("a", "b", edges).checkpoint()  # the rounds read it several times
     before = None
     while True:
         # Large star: neighbours above a node move to the lowest of its neighbours.
