@@ -2,8 +2,10 @@
 
 **Families.**  Two sets that are similar enough differ in few shingles, so if
 all shingles are dealt into more segments than that, some segments are equal.
-Every set therefore emits hashes of its segments; sets that share one form a
-family.  Similar sets are always in one family, and other sets hardly ever.
+Every set therefore emits hashes of its segments, and knows how many of them
+a similar set must share: a set that shares fewer has no partner and leaves.
+The others form families with those they share a segment with.  Similar sets
+are always in one family, and other sets hardly ever.
 (Sets differ in size by a bounded ratio, so the number of segments depends on
 a class of sizes, and each set also emits the segments of the class below.
 Small sets emit pairs of their lowest shingles instead, of which two similar
@@ -82,7 +84,7 @@ class Segments:
         a, b = np.triu_indices(len(lowest), 1)
         return mix(mix(lowest[a] * _C1) + lowest[b])
 
-    def _segments(self, own: np.ndarray, size_class: int) -> np.ndarray:
+    def _segments(self, own: np.ndarray, size_class: int) -> tuple[np.ndarray, int]:
         largest = self._first[size_class + 1] - 1
         differing = largest * (100 - self.percent) // self.percent  # most differing shingles of a similar pair
         count = differing + 1 + max(differing * 15 // 100, 7)
@@ -93,50 +95,30 @@ class Segments:
         full = sizes > 0
         sums[full] = np.add.reduceat(mix(own * _C1)[order], (np.cumsum(sizes) - sizes)[full])
         hashes = mix(sums + _C2 * (np.arange(count, dtype=np.uint64) + np.uint64(size_class << 32)))
-        thin = sizes < 2
-        # At least ``count - differing`` segments are equal; with fewer thin ones, a thick one is among them.
-        return hashes[~thin] if thin.sum() < count - differing else hashes
+        # ``count - differing`` segments are equal; those of them that are empty need not be told.
+        equal = count - differing - int((~full).sum())
+        return (hashes[full], equal) if equal > 0 else (hashes, 1)
 
-    def of(self, own: np.ndarray) -> np.ndarray:
+    def of(self, own: np.ndarray) -> list[tuple[np.ndarray, int]]:
+        """Lists of hashes, each with the least number that a set shares with a similar one, if that shares the list."""
         if not len(own):
-            return own
+            return []
         size_class = self._class_of(len(own))
         result = []
         for k in (size_class - 1, size_class):
             if k >= 0 and self._first[k + 1] - 1 > _SMALL:
                 result.append(self._segments(own, k))
             elif not result:
-                result.append(self._pairs(own))
-        return np.concatenate(result)
-
-
-class _Forest:
-    """Sets linked so far."""
-
-    def __init__(self, size: int):
-        self.parent = np.arange(size)
-
-    def root(self, x: int) -> int:
-        while self.parent[x] != x:
-            self.parent[x] = x = self.parent[self.parent[x]]
-        return x
-
-    def link(self, x: int, y: int) -> None:
-        a, b = self.root(x), self.root(y)
-        self.parent[max(a, b)] = min(a, b)
-
-    def roots(self) -> np.ndarray:
-        while (self.parent[self.parent] != self.parent).any():
-            self.parent = self.parent[self.parent]
-        return self.parent
+                result.append((self._pairs(own), 1))
+        return result
 
 
 def link_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:
     """For each set the first set that it is linked with through similar pairs."""
-    forest = _Forest(len(sets))
+    linked = np.arange(len(sets))
     sizes = np.array([len(s) for s in sets], np.int64)
     if not sizes.sum():
-        return forest.roots()
+        return linked
     owners = np.repeat(np.arange(len(sets)), sizes)
     places = np.arange(len(owners)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
     shingles, numbers = np.unique(np.concatenate(sets), return_inverse=True)
@@ -163,12 +145,11 @@ def link_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:
         if total <= len(begin):  # only its own entries
             continue
         steps = np.arange(total) - np.repeat(np.cumsum(end - begin) - (end - begin), end - begin)
-        near = np.unique(low_owners[np.repeat(begin, end - begin) + steps])
-        near = near[(sizes[near] * 100 >= size * percent) & (size * 100 >= sizes[near] * percent)]
-        root = forest.root(x)
-        if all(forest.root(y) == root for y in near.tolist()):
+        near = np.flatnonzero(np.bincount(low_owners[np.repeat(begin, end - begin) + steps], minlength=len(sets)))
+        near = near[(linked[near] != linked[x]) & (sizes[near] * 100 >= size * percent) & (size * 100 >= sizes[near] * percent)]
+        if not len(near):
             continue
-        answered = [y for y in near.tolist() if y in answers]
+        answered = np.intersect1d(near, list(answers)).tolist()
         overlaps = None
         if answered:
             like = max(answered, key=lambda y: answers[y][x])
@@ -182,9 +163,11 @@ def link_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:
         if len(answers) >= 64:
             answers.pop(next(iter(answers)))
         answers[x] = overlaps
-        for y in near[100 * overlaps[near] >= percent * (sizes[near] + size - overlaps[near])].tolist():
-            forest.link(x, y)
-    return forest.roots()
+        similar = near[100 * overlaps[near] >= percent * (sizes[near] + size - overlaps[near])]
+        if len(similar):
+            groups = np.append(linked[similar], linked[x])
+            linked[np.isin(linked, groups)] = groups.min()
+    return linked
 
 
 def _document_sets(docs: DataFrame, words: int) -> DataFrame:
@@ -201,6 +184,10 @@ def _document_sets(docs: DataFrame, words: int) -> DataFrame:
     return docs.mapInArrow(measure, "id long, n_shingles long, set_key long")
 
 
+_ENTRY = ["segment", "id", "rule"]
+_NEED = (1 << 30) - 1  # part of a rule that holds the least number of shared segments; above it, the list's number
+
+
 def _segment_entries(docs: DataFrame, words: int, percent: int) -> DataFrame:
     """One row per segment hash and document; of equal sets in a task, only the first emits its segments."""
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -208,22 +195,49 @@ def _segment_entries(docs: DataFrame, words: int, percent: int) -> DataFrame:
         for batch in batches:
             for start in range(0, batch.num_rows, 1000):
                 part = batch.slice(start, 1000)
-                hashes, ids = [], []
+                hashes, ids, rules = [], [], []
                 for doc_id, own in zip(part.column(0).to_pylist(), shingle_sets(part.column(1), words), strict=True):
                     key = hash(own.tobytes())
                     if len(own) and key not in seen:
                         seen.add(key)
-                        hashes.append(segments.of(own))
-                        ids.append(np.full(len(hashes[-1]), doc_id, np.int64))
+                        for number, (own_hashes, need) in enumerate(segments.of(own)):
+                            hashes.append(own_hashes)
+                            ids.append(np.full(len(own_hashes), doc_id, np.int64))
+                            rules.append(np.full(len(own_hashes), (number << 30) + min(need, _NEED), np.int32))
                 if ids:
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.concatenate(hashes).view(np.int64)), pa.array(np.concatenate(ids))], ["segment", "id"])
+                    yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(hashes).view(np.int64)),
+                                                      pa.array(np.concatenate(ids)), pa.array(np.concatenate(rules))], _ENTRY)
 
-    return docs.mapInArrow(emit, "segment long, id long")
+    return docs.mapInArrow(emit, "segment long, id long, rule int")
+
+
+def _shared_entries(entries: DataFrame) -> DataFrame:
+    """Entries whose segment another document has too."""
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, held_shared = None, False  # the last entry, until the next one is known
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            table = pa.Table.from_batches([batch] if held is None else [held, batch]).combine_chunks()
+            segments = table.column(0).to_numpy()
+            same = segments[1:] == segments[:-1]
+            shared = np.concatenate(([held_shared], same)) | np.concatenate((same, [False]))
+            last = table.slice(len(table) - 1).to_batches()[0]
+            yield from table.slice(0, len(table) - 1).filter(pa.array(shared[:-1])).to_batches()
+            held, held_shared = last, bool(shared[-1])
+        if held is not None and held_shared:
+            yield held
+
+    return (entries.repartition("segment").sortWithinPartitions("segment")
+            .mapInArrow(keep, "segment long, id long, rule int"))
 
 
 def _shared_segments(entries: DataFrame) -> DataFrame:
-    """Links each document of a segment's list to the list's first; ``a`` and ``b``."""
+    """Links each document that can have a partner to the first on each list of a segment; ``a`` and ``b``."""
+    shared = _shared_entries(entries).checkpoint()
+    able = (shared.groupBy("id", "rule").agg(F.count("*").alias("shared"))
+            .where(F.col("shared") >= F.col("rule").bitwiseAND(_NEED)).drop("shared"))
+
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         segment, leader = None, 0
         for batch in batches:
@@ -238,7 +252,8 @@ def _shared_segments(entries: DataFrame) -> DataFrame:
             pairs = np.unique(np.stack((leaders, ids), 1)[leaders != ids], axis=0)
             yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
 
-    return (entries.repartition("segment").sortWithinPartitions("segment", "id")
+    return (shared.join(able, ["id", "rule"]).select("segment", "id")
+            .repartition("segment").sortWithinPartitions("segment", "id")
             .mapInArrow(link, "a long, b long").distinct())
 
 
