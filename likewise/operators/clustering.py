@@ -3,8 +3,7 @@
 Every rewrite reads the current version, writes complete new data folders
 and then commits a version that swaps exactly the folders it read for the
 new ones.  Folders appended by the ingest job in the meantime stay in the
-table: if another commit got there first, the swap is recomputed against
-the newer version and retried.
+table.
 """
 
 from __future__ import annotations
@@ -13,43 +12,22 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from likewise.operators.decode import swipe_table_rows
-from likewise.schemas import SWIPE_TABLE_COLUMNS, SWIPE_TABLE_PARTITIONS, SWIPE_TABLE_SCHEMA
+from likewise.schemas import SWIPE_TABLE_COLUMNS
 from likewise.sources import tables
 
 RANK_BITS = 8
 SAMPLE_ROWS = 100_000
 
 
-def replace_folders(spark: SparkSession, table: str, old: list[str], new: list[str],
-                    attempts: int = 10) -> None:
-    """Commit a version where the folders ``old`` are replaced by ``new``."""
-    last_error: Exception | None = None
-    for _ in range(attempts):
-        version, current = tables.current_folders(spark, table)
-        keep = [f for f in current if f not in set(old)]
-        try:
-            tables.commit_folders(spark, table, version + 1, keep + new)
-            return
-        except Exception as exc:  # another writer took this version number
-            last_error = exc
-    raise RuntimeError(f"could not commit a new version of {table}") from last_error
-
-
-def _read_folders(spark: SparkSession, folders: list[str]) -> DataFrame:
-    if not folders:
-        return spark.createDataFrame([], SWIPE_TABLE_SCHEMA)
-    return spark.read.schema(SWIPE_TABLE_SCHEMA).parquet(*folders).select(*SWIPE_TABLE_COLUMNS)
-
-
 def rank_boundaries(df: DataFrame, column: str, bits: int = RANK_BITS,
                     sample_rows: int = SAMPLE_ROWS, seed: int = 11) -> list[str]:
-    """``2**bits - 1`` quantile boundaries of a string column, from a bounded sample."""
+    """``2**bits - 1`` quantile boundaries of a string column, from a sample of about ``sample_rows``."""
     total = df.where(F.col(column).isNotNull()).count()
     if total == 0:
         return []
     fraction = min(1.0, sample_rows / total)
     sample = sorted(r[0] for r in df.where(F.col(column).isNotNull())
-                    .select(column).sample(False, fraction, seed).limit(sample_rows).collect())
+                    .select(column).sample(False, fraction, seed).collect())
     if not sample:
         return []
     buckets = 1 << bits
@@ -84,34 +62,40 @@ def zorder(df: DataFrame, x: str = "user_id", y: str = "target_id",
     bx = rank_boundaries(df, x, bits)
     by = rank_boundaries(df, y, bits)
     keyed = df.withColumn("_z", z_value(rank_bucket(F.col(x), bx), rank_bucket(F.col(y), by), bits))
-    return (keyed.repartitionByRange(*SWIPE_TABLE_PARTITIONS, "_z")
-            .sortWithinPartitions(*SWIPE_TABLE_PARTITIONS, "_z", x, y)
+    return (keyed.repartitionByRange(*tables.STORED_PARTITIONS, "_z")
+            .sortWithinPartitions(*tables.STORED_PARTITIONS, "_z", x, y)
             .drop("_z"))
 
 
 def cluster_swipe_table(spark: SparkSession, table: str) -> str:
     """Rewrite the current version in Z-order of (user_id, target_id); returns the new folder."""
-    _, folders = tables.current_folders(spark, table)
-    rows = _read_folders(spark, folders)
+    folders = tables.current_version(spark, table).folders
+    rows = tables.stored_swipes(spark, table, folders).drop("part")
     folder = tables.new_part_dir(table, "zorder")
-    (zorder(rows).write.mode("errorifexists")
-     .partitionBy(*SWIPE_TABLE_PARTITIONS).parquet(folder))
-    replace_folders(spark, table, folders, [folder])
+    zorder(rows).write.partitionBy(*tables.STORED_PARTITIONS).parquet(folder)
+    tables.commit(spark, table, folders, [folder])
     return folder
 
 
-def compact_swipe_table(spark: SparkSession, table: str) -> str:
-    """Rewrite the current version with one file per (ingest_date, region) partition.
+def compact_swipe_table(spark: SparkSession, table: str, target_file_bytes: int = tables.TARGET_FILE_BYTES) -> str:
+    """Merge the files of each (day, region) partition into files of about the target size.
 
-    A partition never ends with more files than it had, and rows are
-    unchanged; appends committed meanwhile are kept.
+    The number of files follows from the bytes that the partition holds now;
+    its rows are dealt over as many tasks.  Rows are unchanged, and appends
+    committed meanwhile are kept.
     """
-    _, folders = tables.current_folders(spark, table)
-    rows = _read_folders(spark, folders)
+    folders = tables.current_version(spark, table).folders
+    rows = tables.stored_swipes(spark, table, folders)
+    keys = tables.STORED_PARTITIONS
+    files = rows.select(*keys, F.col("_metadata.file_path").alias("_file"), F.col("_metadata.file_size").alias("_size")) \
+        if folders else rows.select(*keys, F.lit("").alias("_file"), F.lit(0).alias("_size"))
+    sizes = (files.distinct().groupBy(*keys)
+             .agg(F.greatest(F.lit(1), F.ceil(F.sum("_size") / target_file_bytes)).cast("int").alias("_files")))
     folder = tables.new_part_dir(table, "compact")
-    (rows.repartition(*SWIPE_TABLE_PARTITIONS).write.mode("errorifexists")
-     .partitionBy(*SWIPE_TABLE_PARTITIONS).parquet(folder))
-    replace_folders(spark, table, folders, [folder])
+    (rows.join(sizes, keys).withColumn("_file", F.floor(F.rand(7) * F.col("_files")))
+     .repartition(*keys, "_file").select(*SWIPE_TABLE_COLUMNS, tables.REGION_FOLDER)
+     .write.partitionBy(*keys).parquet(folder))
+    tables.commit(spark, table, folders, [folder])
     return folder
 
 
@@ -119,27 +103,24 @@ def backfill_swipe_table(spark: SparkSession, table: str, log: DataFrame, users:
                          from_date: str, to_date: str) -> str:
     """Replace the ingest days ``from_date..to_date`` with rows rebuilt from the log.
 
-    Only folders holding one of those days are rewritten: their other days
-    are copied over unchanged and the chosen days come from the log, decoded
-    and enriched as the ingest job does.  Running it twice gives the same
-    table.  The ingest job's checkpoint is not touched.
+    Only folders holding one of those days are replaced: their other days are
+    copied over unchanged, and the chosen days come from the log, decoded and
+    enriched as the ingest job does.  Running it twice gives the same table.
+    The ingest job's progress is not touched.
     """
     lo, hi = F.lit(from_date).cast("date"), F.lit(to_date).cast("date")
-    _, folders = tables.current_folders(spark, table)
-    current = _read_folders(spark, folders)
+    folders = tables.current_version(spark, table).folders
     in_range = F.col("ingest_date").between(lo, hi)
-    touched_paths = (current.where(in_range)
-                     .select(F.col("_metadata.file_path").alias("p")).distinct().collect()
-                     if folders else [])
-    affected = sorted({f for f in folders for r in touched_paths if r["p"].startswith(f + "/")
-                       or r["p"].startswith("file:" + f + "/")})
-    kept_days = _read_folders(spark, affected).where(~in_range)
-    rebuilt = swipe_table_rows(log.where(F.to_date(F.col("timestamp")).between(
-        F.date_sub(lo, 1), F.date_add(hi, 1))), users).where(in_range)
+    parts = {r["part"] for r in tables.stored_swipes(spark, table, folders).where(in_range)
+             .select("part").distinct().collect()}
+    affected = [f for f in folders if f.rpartition("/part=")[2] in parts]
+    kept_days = tables.stored_swipes(spark, table, affected).where(~in_range).select(*SWIPE_TABLE_COLUMNS)
+    # Bounds on the record time reach the log's files; the day itself is compared after.
+    near = (F.col("timestamp") >= F.date_sub(lo, 1).cast("timestamp")) & (F.col("timestamp") < F.date_add(hi, 2).cast("timestamp"))
+    rebuilt = swipe_table_rows(log.where(near), users).where(in_range)
     folder = tables.new_part_dir(table, "backfill")
-    (kept_days.unionByName(rebuilt).repartition(*SWIPE_TABLE_PARTITIONS)
-     .write.mode("errorifexists").partitionBy(*SWIPE_TABLE_PARTITIONS).parquet(folder))
-    replace_folders(spark, table, affected, [folder])
+    tables.write_swipe_parts(kept_days.unionByName(rebuilt.select(*SWIPE_TABLE_COLUMNS)), folder)
+    tables.commit(spark, table, affected, [folder])
     return folder
 
 

@@ -32,13 +32,17 @@ def _integer_field(v: Column, path: str) -> Column:
 def decode_match_values(log: DataFrame) -> DataFrame:
     """Every distinct record with its parsed fields (null when not valid).
 
-    Adds ``match_id, user_a_id, user_b_id, match_ts`` and ``valid``.  The
+    Adds ``match_id, user_a_id, user_b_id, match_ts``, ``valid`` and ``reason`` (null if valid).  The
     value must be a UTF-8 JSON object whose ids are non-null strings and
     whose timestamp is a JSON integer or a string holding a decimal integer;
     extra fields and field order do not matter.
     """
     records = log.dropDuplicates(["topic", "partition", "offset"])
-    v = F.try_parse_json(F.col("value").cast("string"))
+    text = F.col("value").cast("string")
+    # The parser stops after one object; inside an array, any further text is an error or a second element.
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    alone = F.rtrim(text).endswith("}") & F.try_variant_get(listed, "$[1]", "variant").isNull()
+    v = F.when(listed.isNotNull() & alone & F.is_valid_utf8(text), F.try_parse_json(text))
     parsed = records.withColumn("_v", v).select(
         *records.columns,
         _string_field(F.col("_v"), "$.matchId").alias("match_id"),
@@ -46,11 +50,17 @@ def decode_match_values(log: DataFrame) -> DataFrame:
         _string_field(F.col("_v"), "$.userBId").alias("user_b_id"),
         _integer_field(F.col("_v"), "$.timestamp").alias("match_ts"),
         F.schema_of_variant(F.col("_v")).startswith("OBJECT").alias("_obj"),
+        F.exists(F.array(*[_json_type(F.col("_v"), f"$.{name}") for name in
+                           ("matchId", "userAId", "userBId", "timestamp")]),
+                 lambda kind: F.coalesce(kind, F.lit("VOID")) == "VOID").alias("_missing"),
     )
     valid = (F.coalesce(F.col("_obj"), F.lit(False))
              & F.col("match_id").isNotNull() & F.col("user_a_id").isNotNull()
              & F.col("user_b_id").isNotNull() & F.col("match_ts").isNotNull())
-    return parsed.withColumn("valid", valid).drop("_obj")
+    reason = (F.when(F.col("value").isNull(), "null")
+              .when(~F.coalesce(F.col("_obj"), F.lit(False)), "not_json")
+              .when(F.col("_missing"), "missing").when(~valid, "invalid"))
+    return parsed.withColumn("reason", reason).withColumn("valid", valid).drop("_obj", "_missing")
 
 
 def parse_matches(log: DataFrame) -> DataFrame:
@@ -64,9 +74,13 @@ def parse_matches(log: DataFrame) -> DataFrame:
 
 
 def skipped_matches(log: DataFrame) -> DataFrame:
-    """Records that :func:`parse_matches` skips, with partition, offset and raw value."""
+    """Records that :func:`parse_matches` skips, with their raw value and the reason.
+
+    A reason is ``null``, ``not_json`` (not exactly one JSON object), ``missing``
+    (a field is absent or null) or ``invalid`` (a field has the wrong type).
+    """
     return (decode_match_values(log).where(~F.col("valid"))
-            .select("topic", "partition", "offset", "timestamp", "value"))
+            .select("topic", "partition", "offset", F.col("timestamp").alias("log_time"), "value", "reason"))
 
 
 def match_records(matches: DataFrame) -> DataFrame:

@@ -8,18 +8,19 @@ from pyspark.sql import functions as F
 from likewise.functions.time import utc_date_of_ms
 
 
-def distinct_admirers_approx(swipes: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct admirers per liked member.
+def distinct_admirers_approx(swipes: DataFrame, log2_size: int = 12) -> DataFrame:
+    """Sketch estimate of distinct admirers per liked member.
 
-    Each task keeps one small sketch per target and sketches merge after the
-    shuffle, so neither a popular target nor a huge log needs an exact set.
+    A sketch lists its members while they are few, so small counts are
+    near-exact, and grows to ``2 ** log2_size`` buckets for popular targets.
+    Tasks send one sketch per target and sketches merge after the shuffle.
     """
     likes = swipes.where(F.col("is_like")
                          & (F.coalesce(F.length("user_id"), F.lit(0)) > 0)
                          & (F.coalesce(F.length("target_id"), F.lit(0)) > 0)
                          & (F.col("user_id") != F.col("target_id")))
     return likes.groupBy("target_id").agg(
-        F.approx_count_distinct("user_id", rsd).alias("est_admirers"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("user_id", log2_size)).alias("est_admirers"))
 
 
 def hot_targets_approx(swipes: DataFrame, phi: float = 0.01) -> DataFrame:
@@ -30,7 +31,7 @@ def hot_targets_approx(swipes: DataFrame, phi: float = 0.01) -> DataFrame:
     total is a single extra scalar aggregate over those counts.
     """
     likes = swipes.where(F.col("is_like") & (F.coalesce(F.length("target_id"), F.lit(0)) > 0))
-    counts = likes.groupBy("target_id").agg(F.count("*").alias("est_likes")).cache()
+    counts = likes.groupBy("target_id").agg(F.count("*").alias("est_likes"))
     total = counts.agg(F.sum("est_likes")).first()[0] or 0
     result = counts.where(F.col("est_likes") >= F.lit(phi * total))
     return result

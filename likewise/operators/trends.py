@@ -68,9 +68,11 @@ def stratified_swipe_sample(table: DataFrame, fraction: float = 0.01, seed: int
     """Keep each row independently with chance ``fraction`` (Bernoulli sampling).
 
     Every region, null included, is sampled at the same rate, and copies of
-    a row are decided independently.  ``sample`` draws from a generator
-    seeded by ``seed`` and the partition index, so the same table files and
-    seed give the same rows; no shuffle is involved.
+    a row are decided independently.  A seeded hash of the row and its copy
+    number decides, so the same rows give the same sample whatever the files,
+    partitions or order; equal rows are counted before the shuffle.
     """
-    return table.sample(withReplacement=False, fraction=fraction, seed=seed).select(
-        *SWIPE_TABLE_COLUMNS)
+    copies = table.groupBy(*SWIPE_TABLE_COLUMNS).agg(F.count("*").alias("_copies"))
+    chance = F.pmod(F.xxhash64(F.lit(seed), F.col("_copy"), *SWIPE_TABLE_COLUMNS), F.lit(1 << 40)) / float(1 << 40)
+    return (copies.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
+            .where(chance < fraction).select(*SWIPE_TABLE_COLUMNS))

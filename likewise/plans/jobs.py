@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from likewise.functions.time import FIFTEEN_DAYS_MS
 from likewise.operators import activity, graph, matches, metrics, sketches, timeline, trends
 from likewise.operators.decode import (
+    OK,
+    decode_swipes,
     encode_swipe_records,
     ok_swipes,
     quarantine_swipe_log as _quarantine,
@@ -246,11 +248,11 @@ def tier_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_matches(spark: SparkSession, data_dir: str, dst: str | None = None) -> DataFrame:
     """Detect matches in the journal and publish them as match log records."""
     recs = matches.match_records(detect_matches(spark, data_dir)).select(
-        "match_id", "user_a_id", "user_b_id", "match_ts", "key", "value")
+        "match_id", "user_a_id", "user_b_id", "match_ts", "key", "value", "seq")
     dst = dst or run_dir(spark, "match-log")
-    log_io.write_log(recs.select("key", "value", F.lit("matches").alias("topic"),
-                                 F.current_timestamp().alias("timestamp")), dst)
-    return recs
+    log_io.write_log(recs.select("key", "value", F.lit("matches").alias("topic"), log_io.log_partition("key"),
+                                 F.col("seq").alias("offset"), F.current_timestamp().alias("timestamp")), dst)
+    return recs.drop("seq")
 
 
 def publish_swipe_requests(spark: SparkSession, data_dir: str, dst: str | None = None) -> DataFrame:
@@ -259,7 +261,8 @@ def publish_swipe_requests(spark: SparkSession, data_dir: str, dst: str | None =
     out = recs.select("request_id", "key", "value")
     dst = dst or run_dir(spark, "swipe-log")
     log_io.write_log(recs.select("key", "value", F.lit("swipes").alias("topic"),
-                                 F.col("received_at").alias("timestamp"), "request_id"), dst)
+                                 log_io.log_partition("key"), F.col("request_id").alias("offset"),
+                                 F.col("received_at").alias("timestamp")), dst)
     return out
 
 
@@ -362,6 +365,58 @@ def replay_log_matches(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("user_a_id", "user_b_id", "match_ts", "partition", "offset"))
 
 
+def _log_walk(spark: SparkSession, data_dir: str) -> DataFrame:
+    order = ["timestamp", *LOG_ORDER]
+    likes = walk_input(decoded_swipes(spark, data_dir), F.unix_millis("timestamp"), order)
+    return pair_walk(likes, order, FIFTEEN_DAYS_MS)
+
+
+def swipe_outcomes_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the live matcher does with each swipe log record."""
+    checked = decode_swipes(log_io.dedupe_log(swipe_log(spark, data_dir)))
+    position = ["topic", "partition", "offset"]
+    has = (F.coalesce(F.length("user_id"), F.lit(0)) > 0) & (F.coalesce(F.length("target_id"), F.lit(0)) > 0)
+    good = F.col("status") == OK
+    outcome = F.when(~good, "undecodable").when(~F.col("is_like"), "pass").when(~has, "invalid")
+    other = checked.withColumn("outcome", outcome).where(F.col("outcome").isNotNull()).select(
+        *position, F.col("timestamp").alias("ingest_time"),
+        F.when(good, F.col("user_id")).alias("user_id"), F.when(good, F.col("target_id")).alias("target_id"), "outcome")
+    walked = _log_walk(spark, data_dir).where(F.col("outcome").isin(STORED, MATCHED, DUPLICATE)).select(
+        *position, F.col("timestamp").alias("ingest_time"), F.col("u").alias("user_id"),
+        other_member(F.col("lo"), F.col("hi"), F.col("u")).alias("target_id"), "outcome")
+    return other.unionByName(walked)
+
+
+def pending_likes_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Likes still waiting for a return at the end of the swipe log, with their expiry."""
+    end_ms = swipe_log(spark, data_dir).agg(F.max(F.unix_millis("timestamp"))).first()[0]
+    return pending_from_walk(_log_walk(spark, data_dir), end_ms)
+
+
+def match_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs whose number of matches in the match log differs from what a replay of the swipe log finds."""
+    def side(rows: DataFrame, found: bool) -> DataFrame:
+        return rows.select(F.least("user_a_id", "user_b_id").alias("user_lo"),
+                           F.greatest("user_a_id", "user_b_id").alias("user_hi"), "match_ts", F.lit(found).alias("_found"))
+
+    both = side(replay_log_matches(spark, data_dir), True).unionByName(
+        side(matches.first_deliveries(parsed_matches(spark, data_dir)), False))
+    times = [F.array_sort(F.collect_list(F.when(F.col("_found") == flag, F.col("match_ts")))) for flag in (True, False)]
+    pairs = both.groupBy("user_lo", "user_hi").agg(times[0].alias("found_ts"), times[1].alias("logged_ts"))
+    found, logged = F.size("found_ts").cast("long"), F.size("logged_ts").cast("long")
+    zero = F.lit(0).cast("long")
+    return pairs.where(found != logged).select(
+        "user_lo", "user_hi", found.alias("found"), logged.alias("logged"), F.greatest(found - logged, zero).alias("missing"),
+        F.greatest(logged - found, zero).alias("surplus"), "found_ts", "logged_ts")
+
+
+def quarantine_match_log(spark: SparkSession, data_dir: str, dst: str | None = None) -> DataFrame:
+    """Writes the match log records that can't be consumed to a quarantine folder, with the reason."""
+    dst = dst or run_dir(spark, "match-quarantine")
+    matches.skipped_matches(match_log(spark, data_dir)).write.parquet(dst)
+    return spark.read.parquet(dst)
+
+
 # --------------------------------------------------------------------------
 # Match log, timeline and dashboard metrics
 # --------------------------------------------------------------------------
@@ -436,11 +491,8 @@ def user_timeline(spark: SparkSession, data_dir: str, user: str | None = None,
 def rebuild_timeline(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Rebuild the timeline store from the whole match log; commit only when complete."""
     store = store or run_dir(spark, "timeline")
-    items = timeline.last_writes(timeline.timeline_rows(parsed_matches(spark, data_dir)))
-    folder = tables.new_part_dir(store, "rebuild")
-    items.write.mode("overwrite").parquet(folder)
-    version, _ = tables.current_folders(spark, store)
-    tables.commit_folders(spark, store, version + 1, [folder])
+    items = timeline.timeline_rows(parsed_matches(spark, data_dir))
+    tables.put_timeline_items(spark, store, items, replace=True)
     return tables.read_timeline(spark, store)
 
 

@@ -8,12 +8,11 @@ columns stands in for it anywhere else.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from likewise.schemas import LOG_SCHEMA
+from likewise.sources import files
 
 LOG_COLUMNS = [f.name for f in LOG_SCHEMA.fields]
 RECORD_ID = ["topic", "partition", "offset"]
@@ -44,40 +43,46 @@ def read_log(spark: SparkSession, src: str, *, stream: bool = False,
     if stream:
         if max_per_trigger:
             opts.setdefault("maxFilesPerTrigger", str(max_per_trigger))
-        if os.path.isfile(src):
+        if files.is_file(spark, src):
             # A file stream watches a folder; a single log file is picked by name.
-            opts.setdefault("pathGlobFilter", os.path.basename(src))
-            src = os.path.dirname(src)
+            src, _, name = src.rpartition("/")
+            opts.setdefault("pathGlobFilter", name)
         return (spark.readStream.schema(LOG_SCHEMA).options(**opts)
                 .format(fmt).load(src).select(*LOG_COLUMNS))
     return spark.read.schema(LOG_SCHEMA).options(**opts).format(fmt).load(src).select(*LOG_COLUMNS)
 
 
-def dedupe_log(log: DataFrame, *, delay: str = "1 day") -> DataFrame:
+def dedupe_log(log: DataFrame) -> DataFrame:
     """Keep one copy of each record, identified by (topic, partition, offset).
 
     Copies of a record are identical, so which one survives does not matter.
     In batch this is one shuffle on the record id with map-side partial
-    de-duplication.  On a stream the seen ids are kept in state for ``delay``
-    behind the newest record time, which bounds the state; copies arriving
-    further apart than ``delay`` are not expected from a log.
+    de-duplication.  A stream keeps the ids seen in its state, without a time
+    limit: a log read unevenly, or a partition that lags by days, loses nothing.
     """
-    if log.isStreaming:
-        return (log.withWatermark("timestamp", delay)
-                .dropDuplicatesWithinWatermark(RECORD_ID))
     return log.dropDuplicates(RECORD_ID)
 
 
 def write_log(records: DataFrame, dst: str, *, fmt: str = "parquet",
               topic: str | None = None, options: dict[str, str] | None = None,
               mode: str = "append") -> None:
-    """Publish ``key``/``value`` records in one batch to a topic or a log folder."""
+    """Publish records in one batch to a topic or a log folder.
+
+    A topic needs ``key`` and ``value`` and numbers the records itself.  A log
+    folder needs all record columns; ``partition`` and ``offset`` together must
+    tell the records apart.
+    """
     opts = dict(options or {})
     if fmt == "kafka":
         opts.setdefault("topic", topic or dst)
         records.select("key", "value").write.format("kafka").options(**opts).save()
         return
-    records.write.mode(mode).format(fmt).options(**opts).save(dst)
+    records.select(*LOG_COLUMNS).write.mode(mode).format(fmt).options(**opts).save(dst)
+
+
+def log_partition(key: str, partitions: int = 8):
+    """Partition of a record by its key, so that a key's records stay in order."""
+    return F.pmod(F.xxhash64(key), F.lit(partitions)).cast("int").alias("partition")
 
 
 def offset_gaps(log: DataFrame, *, block_size: int = 1 << 20) -> DataFrame:

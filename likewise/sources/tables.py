@@ -1,6 +1,6 @@
 """Tables: request journal, member dimension, swipe table and timeline store.
 
-The swipe table is a Parquet folder partitioned by ``(ingest_date, region)``.
+The swipe table is a Parquet folder partitioned by ingest day and region.
 Writes add complete data folders and then a commit naming them; rewrites
 (backfill, compaction, clustering) write new folders and commit a version
 that replaces the folders they read, so a reader sees the old version or the
@@ -9,16 +9,20 @@ new one, never a mix.
 
 from __future__ import annotations
 
+import json
 import uuid
+from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
+from likewise.sources import files
 from likewise.schemas import (
     MEMBER_SCHEMA,
     REQUEST_SCHEMA,
     SWIPE_TABLE_COLUMNS,
-    SWIPE_TABLE_PARTITIONS,
     SWIPE_TABLE_SCHEMA,
     TIMELINE_SCHEMA,
 )
@@ -45,44 +49,62 @@ def load_user_dim(spark: SparkSession, src: str) -> DataFrame:
 # --------------------------------------------------------------------------
 #
 # A table folder holds data folders under ``parts/`` and a commit log under
-# ``_log/``.  Each commit is a one-row JSON file naming the data folders that
-# make up that version; readers use the newest commit.  Data is written in
-# full before its commit appears, so readers never see a partial write, and
-# a rewrite replaces exactly the folders it read, keeping appends made
-# meanwhile.  On a cluster with a table format such as Delta or Iceberg the
-# same jobs map onto its own commits.
+# ``_log/``.  Each commit is one JSON file that names the data folders of its
+# version and the last micro-batch of each stream that is in them; readers use
+# the newest commit.  A commit appears whole and only if its number is free,
+# so of two writers one has to look again and retry.  On a cluster with a table
+# format such as Delta or Iceberg the same jobs map onto its own commits.
 
 
-def _commits(spark: SparkSession, table: str) -> DataFrame | None:
-    log = f"{table.rstrip('/')}/_log"
-    try:
-        return (spark.read.schema("version long, folders array<string>")
-                .option("recursiveFileLookup", "true").json(log))
-    except Exception:  # no commit yet
-        return None
+class Version(NamedTuple):
+    """``folders`` are data folders; ``batches`` has the last batch id of each stream."""
+
+    number: int
+    folders: list[str]
+    batches: dict[str, int]
 
 
-def current_folders(spark: SparkSession, table: str) -> tuple[int, list[str]]:
-    """Version number and data folders of the table's newest commit."""
-    commits = _commits(spark, table)
-    if commits is None:
-        return 0, []
-    row = commits.orderBy(F.desc("version")).select("version", "folders").first()
-    if row is None:
-        return 0, []
-    return int(row["version"]), list(row["folders"])
+def current_version(spark: SparkSession, table: str) -> Version:
+    """The table's newest version; number 0 if there is no table."""
+    log = f"{table.rstrip('/')}/_log"
+    names = [n for n in files.list_names(spark, log) if not n.startswith(".") and n.endswith(".json")]
+    if not names:
+        return Version(0, [], {})
+    found = json.loads(files.read_text(spark, f"{log}/{names[-1]}"))
+    return Version(int(names[-1].removesuffix(".json")), found["folders"], found["batches"])
 
 
-def commit_folders(spark: SparkSession, table: str, version: int, folders: list[str]) -> None:
-    """Publish ``folders`` as version ``version``; fails if that version exists."""
-    (spark.createDataFrame([(version, sorted(set(folders)))],
-                           "version long, folders array<string>")
-     .coalesce(1).write.mode("errorifexists")
-     .json(f"{table.rstrip('/')}/_log/{version:012d}"))
+def commit(spark: SparkSession, table: str, old: list[str], new: list[str],
+           batch: tuple[str, int] | None = None) -> bool:
+    """Replaces the folders ``old`` by ``new`` in the newest version; keeps what others have added.
+
+    With ``batch`` (stream and batch id) nothing happens, and the result is
+    false, if the stream's batch is in the table already.  Raises ValueError
+    if another rewrite has replaced one of the old folders.
+    """
+    while True:
+        version = current_version(spark, table)
+        if batch and version.batches.get(batch[0], -1) >= batch[1]:
+            return False
+        if not set(old) <= set(version.folders):
+            raise ValueError(f"{table} was rewritten meanwhile")
+        folders = [f for f in version.folders if f not in set(old)] + new
+        batches = version.batches | (dict([batch]) if batch else {})
+        if files.publish_text(spark, f"{table.rstrip('/')}/_log/{version.number + 1:012d}.json",
+                              json.dumps({"folders": folders, "batches": batches})):
+            return True
 
 
 def new_part_dir(table: str, label: str) -> str:
-    return f"{table.rstrip('/')}/parts/{label}-{uuid.uuid4().hex[:12]}"
+    return f"{table.rstrip('/')}/parts/part={label}-{uuid.uuid4().hex[:12]}"
+
+
+def read_parts(spark: SparkSession, table: str, folders: list[str], schema: StructType) -> DataFrame:
+    """Rows of some data folders of a table; ``part`` is the name of a row's folder."""
+    if not folders:
+        return spark.createDataFrame([], StructType([*schema.fields, StructField("part", StringType())]))
+    return (spark.read.schema(StructType([*schema.fields, StructField("part", StringType())]))
+            .option("basePath", f"{table.rstrip('/')}/parts").parquet(*folders))
 
 
 # --------------------------------------------------------------------------
@@ -90,24 +112,35 @@ def new_part_dir(table: str, label: str) -> str:
 # --------------------------------------------------------------------------
 
 
+#: The folder of a region: Spark writes an empty and a null partition value alike, so regions are marked.
+REGION_FOLDER = "region_folder"
+STORED_PARTITIONS = ["ingest_date", REGION_FOLDER]
+_STORED_SCHEMA = StructType([*SWIPE_TABLE_SCHEMA.fields, StructField(REGION_FOLDER, StringType())])
+TARGET_FILE_BYTES = 128 << 20
+
+
+def region_folder(region: str | None) -> str:
+    return "none" if region is None else f"is_{region}"
+
+
 def create_swipe_table(spark: SparkSession, path: str) -> None:
     """Create the swipe table at ``path`` (an empty first version) if it is absent.
 
-    Existing data is never dropped; the table is partitioned by
-    ``(ingest_date, region)`` in every data folder written to it.
+    Existing data is never dropped.
     """
-    version, _ = current_folders(spark, path)
-    if version == 0:
-        commit_folders(spark, path, 1, [])
+    if not current_version(spark, path).number:
+        files.publish_text(spark, f"{path.rstrip('/')}/_log/{1:012d}.json", json.dumps({"folders": [], "batches": {}}))
+
+
+def stored_swipes(spark: SparkSession, path: str, folders: list[str] | None = None) -> DataFrame:
+    """Rows of the swipe table (or of some of its folders) with their region and data folders."""
+    folders = current_version(spark, path).folders if folders is None else folders
+    return read_parts(spark, path, folders, _STORED_SCHEMA)
 
 
 def read_swipe_table(spark: SparkSession, path: str) -> DataFrame:
     """All rows of the swipe table's current version."""
-    _, folders = current_folders(spark, path)
-    if not folders:
-        return spark.createDataFrame([], SWIPE_TABLE_SCHEMA)
-    return (spark.read.schema(SWIPE_TABLE_SCHEMA).parquet(*folders)
-            .select(*SWIPE_TABLE_COLUMNS))
+    return stored_swipes(spark, path).select(*SWIPE_TABLE_COLUMNS)
 
 
 def scan_swipe_table(spark: SparkSession, path: str, *, from_date=None, to_date=None,
@@ -115,57 +148,92 @@ def scan_swipe_table(spark: SparkSession, path: str, *, from_date=None, to_date=
     """Read the swipe table, keeping only the partitions that can match.
 
     The filters are on the partition columns, so Spark lists and reads only
-    the matching ``ingest_date``/``region`` folders.  ``regions`` may hold
-    ``None`` to select rows with a null region.  The schema is declared
-    because ``region`` can be null in every partition.
+    the matching folders.  ``regions`` may hold ``None`` to select rows with a
+    null region; an empty region is one of its own.
     """
-    df = read_swipe_table(spark, path)
+    df = stored_swipes(spark, path)
     if from_date is not None:
         df = df.where(F.col("ingest_date") >= F.lit(from_date).cast("date"))
     if to_date is not None:
         df = df.where(F.col("ingest_date") <= F.lit(to_date).cast("date"))
     if regions is not None:
-        named = [r for r in regions if r is not None]
-        cond = F.col("region").isin(named) if named else F.lit(False)
-        if any(r is None for r in regions):
-            cond = cond | F.col("region").isNull()
-        df = df.where(cond)
+        df = df.where(F.col(REGION_FOLDER).isin([region_folder(r) for r in regions]))
     return df.select(*SWIPE_TABLE_COLUMNS)
 
 
+def with_region_folder(rows: DataFrame) -> DataFrame:
+    name = F.when(F.col("region").isNull(), "none").otherwise(F.concat(F.lit("is_"), "region"))
+    return rows.select(*SWIPE_TABLE_COLUMNS).withColumn(REGION_FOLDER, name)
+
+
 def write_swipe_parts(rows: DataFrame, folder: str) -> None:
-    """Write swipe-table rows into one data folder, partitioned by day and region.
+    """Write swipe-table rows into one new data folder, partitioned by day and region.
 
-    Rows are clustered by partition first, so each (day, region) is written
-    by one task as one file instead of one small file per task.
+    The rebalance hint gathers the rows of a partition in few tasks and splits
+    a large partition over several, by the session's advisory partition size.
     """
-    (rows.select(*SWIPE_TABLE_COLUMNS).repartition(*SWIPE_TABLE_PARTITIONS)
-     .write.mode("overwrite").partitionBy(*SWIPE_TABLE_PARTITIONS).parquet(folder))
+    (with_region_folder(rows).hint("rebalance", *STORED_PARTITIONS)
+     .write.partitionBy(*STORED_PARTITIONS).parquet(folder))
 
 
 def append_swipe_rows(spark: SparkSession, path: str, rows: DataFrame,
-                      folder: str | None = None) -> str:
+                      batch: tuple[str, int] | None = None) -> bool:
     """Append rows to the swipe table as one new data folder and commit it.
 
-    ``folder`` makes the append idempotent: a retried batch writing the same
-    folder again replaces its files and commits the same folder set.
+    ``batch`` names the stream and micro-batch; one that is in the table, under
+    whatever folders by now, is not added again, and the result is false.
     """
-    folder = folder or new_part_dir(path, "append")
+    if batch and current_version(spark, path).batches.get(batch[0], -1) >= batch[1]:
+        return False
+    folder = new_part_dir(path, "append")
     write_swipe_parts(rows, folder)
-    version, folders = current_folders(spark, path)
-    if folder not in folders:
-        commit_folders(spark, path, version + 1, folders + [folder])
-    return folder
+    return commit(spark, path, [], [folder], batch)
 
 
 # --------------------------------------------------------------------------
 # Timeline store
 # --------------------------------------------------------------------------
 
+#: Items with the log position of their write; items older than the log have none.
+_PUT_SCHEMA = StructType([*TIMELINE_SCHEMA.fields, StructField("log_time", TimestampType()),
+                          StructField("partition", IntegerType()), StructField("offset", LongType())])
+_PUT_COLUMNS = [f.name for f in _PUT_SCHEMA.fields]
+MERGE_FOLDERS = 50
+
+
+def _last_puts(puts: DataFrame) -> DataFrame:
+    """The last write to each key in log order."""
+    last = F.max_by(F.struct(*_PUT_COLUMNS), F.struct("log_time", "partition", "offset"))
+    only = F.first(F.struct(*_PUT_COLUMNS))  # ``max_by`` gives null where no write has a log position
+    return puts.groupBy("pk", "sk").agg(F.coalesce(last, only).alias("_put")).select("_put.*")
+
+
+def put_timeline_items(spark: SparkSession, store: str, items: DataFrame, *, batch: tuple[str, int] | None = None,
+                       replace: bool = False) -> bool:
+    """Writes items as one new folder; readers take the last write to each key in log order.
+
+    Items may lack ``log_time, partition, offset``: then any write with a log
+    position wins over them.  ``replace`` swaps the whole store.  When many
+    folders have gathered, they are merged into one.
+    """
+    version = current_version(spark, store)
+    if batch and version.batches.get(batch[0], -1) >= batch[1]:
+        return False
+    for field in _PUT_SCHEMA.fields:
+        if field.name not in items.columns:
+            items = items.withColumn(field.name, F.lit(None).cast(field.dataType))
+    folder = new_part_dir(store, "puts")
+    _last_puts(items.select(*_PUT_COLUMNS)).write.parquet(folder)
+    added = commit(spark, store, version.folders if replace else [], [folder], batch)
+    folders = current_version(spark, store).folders
+    if len(folders) > MERGE_FOLDERS:
+        merged = new_part_dir(store, "merged")
+        _last_puts(read_parts(spark, store, folders, _PUT_SCHEMA).select(*_PUT_COLUMNS)).write.parquet(merged)
+        commit(spark, store, folders, [merged])
+    return added
+
 
 def read_timeline(spark: SparkSession, path: str) -> DataFrame:
     """Current items of a timeline store (empty if it has no commit yet)."""
-    _, folders = current_folders(spark, path)
-    if not folders:
-        return spark.createDataFrame([], TIMELINE_SCHEMA)
-    return spark.read.schema(TIMELINE_SCHEMA).parquet(*folders)
+    puts = read_parts(spark, path, current_version(spark, path).folders, _PUT_SCHEMA)
+    return _last_puts(puts.select(*_PUT_COLUMNS)).select(*[f.name for f in TIMELINE_SCHEMA.fields])

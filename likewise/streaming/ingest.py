@@ -6,9 +6,9 @@ decodes the Protobuf value (an undecodable value keeps its row with null
 fields), names the two clocks, joins the member dimension and appends each
 micro-batch to the swipe table.
 
-Exactly once: each micro-batch is written to a data folder named by its
-batch id and then committed to the table.  A batch replayed after a failure
-rewrites the same folder and finds it already committed, so a restart neither
+Exactly once: each micro-batch is written to a data folder and committed to
+the table together with its batch id.  A batch replayed after a failure finds
+its id in the table, also after a rewrite of the table, so a restart neither
 loses nor repeats records.
 """
 
@@ -26,13 +26,12 @@ from likewise.sources import tables
 
 def enriched_swipe_stream(spark: SparkSession, src: str, users: DataFrame, *,
                           fmt: str = "parquet", max_per_trigger: int | None = None,
-                          dedupe_delay: str = "1 day",
                           options: dict[str, str] | None = None) -> DataFrame:
     """The streaming DataFrame of swipe-table rows read from a log."""
     log = log_io.read_log(spark, src, stream=True, fmt=fmt, starting="earliest",
                           fail_on_data_loss=False, max_per_trigger=max_per_trigger,
                           options=options)
-    records = log_io.dedupe_log(log, delay=dedupe_delay)
+    records = log_io.dedupe_log(log)
     rows = normalize_swipes(decode_swipes(records))
     return enrich_swipes(rows, users).select(*SWIPE_TABLE_COLUMNS)
 
@@ -52,8 +51,7 @@ def run_ingest_pipeline(spark: SparkSession, src: str, users: DataFrame, table:
                                  max_per_trigger=max_per_trigger, options=options)
 
     def append_batch(batch: DataFrame, batch_id: int) -> None:
-        folder = f"{table.rstrip('/')}/parts/batch-{batch_id:012d}"
-        tables.append_swipe_rows(spark, table, batch, folder=folder)
+        tables.append_swipe_rows(spark, table, batch, batch=(checkpoint, batch_id))
 
     writer = rows.writeStream.foreachBatch(append_batch).option("checkpointLocation", checkpoint)
     if available_now:

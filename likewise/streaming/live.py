@@ -125,9 +125,6 @@ def _serial_fn(min_likes: int, window_ms: int):
     def on_member_day(key: tuple, batches: Iterator[pd.DataFrame],
                       state: GroupState) -> Iterator[pd.DataFrame]:
         user_id, window_start = key
-        if state.hasTimedOut:
-            state.remove()
-            return
         likes, alerted = state.get if state.exists else (0, False)
         rows = pd.concat(list(batches), ignore_index=True).sort_values(
             ["t", "partition", "offset"], kind="stable")
@@ -137,9 +134,6 @@ def _serial_fn(min_likes: int, window_ms: int):
             if not alerted and likes >= min_likes:
                 alerted, alert = True, int(t)
         state.update((likes, alerted))
-        # Freed once the watermark passes the end of the member's day.
-        state.setTimeoutTimestamp(max(int(window_start) + window_ms,
-                                      state.getCurrentWatermarkMs() + 1))
         if alert is not None:
             yield pd.DataFrame([(user_id, int(window_start), alert)],
                                columns=["user_id", "window_ms", "alert_ms"])
@@ -151,9 +145,8 @@ def serial_swiper_alerts(swipes: DataFrame, *, min_likes: int = 5,
                          window_ms: int = DAY_MS) -> DataFrame:
     """One alert per (member, day) in the trigger that sees its ``min_likes``-th like.
 
-    The input carries a watermark on ``timestamp`` (the log reader's
-    de-duplication sets it); a member-day's count lives in state until the
-    watermark passes the end of the day.
+    A member-day's count stays in the state, so likes that arrive days late
+    still count.
     """
     likes = (swipes.where(F.col("is_like")
                           & (F.coalesce(F.length("user_id"), F.lit(0)) > 0)
@@ -164,7 +157,7 @@ def serial_swiper_alerts(swipes: DataFrame, *, min_likes: int = 5,
              .withColumn("window_ms", floor_ms(F.col("t"), window_ms)))
     alerts = likes.groupBy("user_id", "window_ms").applyInPandasWithState(
         _serial_fn(min_likes, window_ms), ALERT_SCHEMA, COUNT_STATE, "append",
-        GroupStateTimeout.EventTimeTimeout)
+        GroupStateTimeout.NoTimeout)
     return alerts.select("user_id", F.timestamp_millis("window_ms").alias("window_start"),
                          F.timestamp_millis("alert_ms").alias("alert_time"))
 
