@@ -34,7 +34,7 @@ from likewise.llm.words import LOWER, Words, WordMemo, split_words, take_ragged
 from likewise.session import run_dir
 
 INDEX_ENTRY = np.dtype([("id", "<i8"), ("place", "<u8"), ("tokens", "<u4")])
-_WORDS_PER_CALL = 500
+_WORDS_PER_CALL = 200
 
 
 def masked_checksum(data: bytes) -> int:
@@ -84,18 +84,39 @@ class Encoder:
         self._by_word = ([n["type"] for n in normalizer.get("normalizers", [])] == ["NFC", "Replace", "Lowercase"]
                          and splits == [r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+", None])
         self.dtype = np.uint16 if self._tokenizer.get_vocab_size() <= 1 << 16 else np.uint32
+        suffix = config["model"].get("end_of_word_suffix") or ""
+        self._ends_word = np.zeros(self._tokenizer.get_vocab_size(), bool)
+        self._ends_word[[i for token, i in self._tokenizer.get_vocab().items() if token.endswith(suffix)]] = True
+        self._by_word = self._by_word and bool(suffix)
         self._memo = WordMemo(self._words)
 
     def _words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        ids, counts = [np.zeros(0, self.dtype)], []
-        for i in range(0, len(words), _WORDS_PER_CALL):
-            part = words[i:i + _WORDS_PER_CALL]
-            encoding = self._tokenizer.encode(" ".join(part), add_special_tokens=False)
-            ends = np.cumsum([len(w) + 1 for w in part])
-            begins = np.array([a for a, _ in encoding.offsets], np.int64)
-            ids.append(np.array(encoding.ids, self.dtype))
-            counts.append(np.bincount(np.searchsorted(ends, begins, "right"), minlength=len(part)))
-        return np.concatenate(ids), np.concatenate(counts) if counts else np.zeros(0, np.int64)
+        """Ids of distinct words, many of them in one call."""
+        # An ASCII word without an apostrophe is one piece and has one token that ends a word.
+        plain = np.fromiter((w.isascii() and "'" not in w for w in words), bool, len(words))
+        counts, parts = np.zeros(len(words), np.int64), []
+        order = np.concatenate((np.flatnonzero(plain), np.flatnonzero(~plain)))
+        for group, one_piece in ((np.flatnonzero(plain), True), (np.flatnonzero(~plain), False)):
+            for i in range(0, len(group), _WORDS_PER_CALL):
+                own = group[i:i + _WORDS_PER_CALL]
+                part = [words[k] for k in own]
+                encode = self._tokenizer.encode_batch_fast if one_piece else self._tokenizer.encode_batch
+                encoding = encode([" ".join(part)], add_special_tokens=False)[0]
+                ids = np.array(encoding.ids, self.dtype)
+                if one_piece:
+                    ends = np.flatnonzero(self._ends_word[ids]) + 1
+                    counts[own] = np.diff(ends, prepend=0)
+                else:
+                    ends = np.cumsum([len(w) + 1 for w in part])
+                    begins = np.array([a for a, _ in encoding.offsets], np.int64)
+                    counts[own] = np.bincount(np.searchsorted(ends, begins, "right"), minlength=len(part))
+                parts.append(ids)
+        if not parts:
+            return np.zeros(0, self.dtype), counts
+        # Back into the words' own order.
+        place = np.empty(len(words), np.int64)
+        place[order] = np.arange(len(words))
+        return take_ragged(np.concatenate(parts), np.concatenate(([0], np.cumsum(counts[order]))), place), counts
 
     def encode(self, column: pa.Array) -> list[np.ndarray]:
         """Ids of each text, without special tokens; null counts as empty."""
