@@ -466,6 +466,11 @@ def one_sided_timelines(spark: SparkSession, data_dir: str) -> DataFrame:
     return timeline.one_sided_timelines(timeline_items(spark, data_dir))
 
 
+def repair_timelines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The timeline store with the items restored that a lost second write left out."""
+    return timeline.repair_timelines(timeline_items(spark, data_dir))
+
+
 def timeline_after_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The timeline store after every match log record is put into it."""
     items = timeline.timeline_rows(parsed_matches(spark, data_dir))
@@ -531,18 +536,18 @@ def stratified_swipe_sample(spark: SparkSession, data_dir: str, fraction: float
 # --------------------------------------------------------------------------
 
 
-def like_back_model(spark: SparkSession, data_dir: str, seed: int = 7) -> DataFrame:
+def like_back_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score waiting likes by their learned chance of being returned within 15 days.
 
-    Training rows are the journal's stored likes whose 15 days have fully
-    passed (so the label is known): label 1 when the like was consumed by a
-    match.  Features describe both members from the journal and the member
-    dimension.  A logistic regression (Spark ML) is fitted and applied to the
-    likes still pending at the end of the journal.
+    A logistic regression (Spark ML) learns from stored likes whose 15 days
+    have passed, with features of both members from before those likes, and
+    is applied to the likes still pending at the end of the journal.
     """
     from likewise.operators import like_back
 
     reqs = requests(spark, data_dir)
-    walk = _request_walk(spark, data_dir)
     end_ms = _max_received_ms(spark, data_dir)
-    return like_back.score_pending(reqs, walk, members(spark, data_dir), end_ms, seed=seed)
+    if end_ms is None:
+        return spark.createDataFrame([], "user_id string, target_id string, since timestamp, expires_at timestamp, p_return double")
+    walk = _request_walk(spark, data_dir).checkpoint()  # labels and waiting likes both come from it
+    return like_back.score_pending(reqs, walk, members(spark, data_dir), end_ms)

@@ -37,6 +37,24 @@ def ingest_swipe_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.read_swipe_table(spark, build_swipe_table(spark, data_dir))
 
 
+def add_request_history(spark: SparkSession, data_dir: str, table: str, folder: str) -> None:
+    """Publishes the request journal to a history log in ``folder`` and ingests that into the swipe table.
+
+    The history has its own progress, so the live ingest is not touched.  With
+    the same folder a second import adds nothing: its records are known.
+    """
+    jobs.publish_swipe_requests(spark, data_dir, f"{folder}/log")
+    run_ingest_pipeline(spark, f"{folder}/log", jobs.members(spark, data_dir), table, f"{folder}/checkpoint",
+                        available_now=True).awaitTermination()
+
+
+def import_request_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The swipe table with the older request journal added, so that trends reach further back."""
+    table = build_swipe_table(spark, data_dir)
+    add_request_history(spark, data_dir, table, run_dir(spark, "request-history"))
+    return tables.read_swipe_table(spark, table)
+
+
 def cluster_swipe_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the table in Z-order of (user_id, target_id); returns the table afterwards."""
     table = build_swipe_table(spark, data_dir)
@@ -98,8 +116,10 @@ __all__ = [
     "SWIPE_TABLE_PARTITIONS",
     "backfill_swipe_table",
     "build_swipe_table",
+    "add_request_history",
     "cluster_swipe_table",
     "compact_swipe_table",
+    "import_request_history",
     "ingest_swipe_table",
     "scan_swipe_table",
     "swipe_table_batch",

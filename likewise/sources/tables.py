@@ -132,6 +132,24 @@ def create_swipe_table(spark: SparkSession, path: str) -> None:
         files.publish_text(spark, f"{path.rstrip('/')}/_log/{1:012d}.json", json.dumps({"folders": [], "batches": {}}))
 
 
+#: Resets are counted among the batches of a version, under this name.
+RESETS = "resets"
+
+
+def reset_swipe_table(spark: SparkSession, path: str) -> None:
+    """Starts the swipe table afresh: a version without rows that has forgotten all ingested batches.
+
+    Stop the ingest first.  Its next start sees the reset and leaves its old
+    progress behind.  Old data folders are no longer read; removing them is
+    left to the store's own retention rules.
+    """
+    while True:
+        version = current_version(spark, path)
+        fresh = json.dumps({"folders": [], "batches": {RESETS: version.batches.get(RESETS, 0) + 1}})
+        if files.publish_text(spark, f"{path.rstrip('/')}/_log/{version.number + 1:012d}.json", fresh):
+            return
+
+
 def stored_swipes(spark: SparkSession, path: str, folders: list[str] | None = None) -> DataFrame:
     """Rows of the swipe table (or of some of its folders) with their region and data folders."""
     folders = current_version(spark, path).folders if folders is None else folders

@@ -40,13 +40,19 @@ def run_ingest_pipeline(spark: SparkSession, src: str, users: DataFrame, table:
                         checkpoint: str, *, trigger: str | None = "5 seconds",
                         available_now: bool = False, fmt: str = "parquet",
                         max_per_trigger: int | None = None,
-                        options: dict[str, str] | None = None) -> StreamingQuery:
+                        options: dict[str, str] | None = None, reset: bool = False) -> StreamingQuery:
     """Start the ingest query; returns the running :class:`StreamingQuery`.
 
     ``trigger`` is the processing-time interval; ``available_now=True``
-    processes everything present and stops.
+    processes everything present and stops.  ``reset=True`` empties the table
+    and reads the log from its start again, as after a mistake in the dimension.
     """
     tables.create_swipe_table(spark, table)
+    if reset:
+        tables.reset_swipe_table(spark, table)
+    resets = tables.current_version(spark, table).batches.get(tables.RESETS, 0)
+    if resets:  # each reset begins a new record of progress
+        checkpoint = f"{checkpoint.rstrip('/')}-{resets}"
     rows = enriched_swipe_stream(spark, src, users, fmt=fmt,
                                  max_per_trigger=max_per_trigger, options=options)
 
