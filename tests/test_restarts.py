@@ -9,12 +9,14 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from likewise.operators import clustering
+from likewise.operators.decode import encode_swipe_records
 from likewise.operators.matches import parse_matches, skipped_matches
 from likewise.plans import jobs, table_jobs
 from likewise.session import run_dir
 from likewise.sources import logs, tables
 from likewise.streaming.ingest import run_ingest_pipeline
 from likewise.streaming.live import match_rate_updates
+from likewise.streaming.matcher import run_match_pipeline
 from likewise.streaming.timeline_consumer import run_timeline_consumer
 
 
@@ -63,6 +65,32 @@ def test_two_writers_never_share_a_version(spark):
         tables.commit(spark, table, ["a"], ["d"])
 
 
+def test_matcher_keeps_waiting_likes_over_restarts(spark):
+    """Made-up swipes: likes of the first run are returned in the second, once each."""
+    base = run_dir(spark, "matcher-restarts")
+    day = 86_400_000
+    swipes = [  # run, user, target, like, day
+        (0, "a", "b", True, 1), (0, "c", "d", True, 1), (0, "e", "f", False, 1), (0, "g", "h", True, 1),
+        (0, "x:y", "z", True, 1), (0, "i", "i", True, 1),
+        (1, "b", "a", True, 2), (1, "b", "a", True, 3), (1, "d", "c", True, 16), (1, "f", "e", True, 2),
+        (1, "h", "g", True, 15), (1, "x", "y:z", True, 2), (1, "i", "i", True, 2),
+        (2, "a", "b", True, 4), (2, "c", "d", True, 17),
+    ]
+    rows = [(run, user, target, like, number * day, offset) for offset, (run, user, target, like, number) in enumerate(swipes)]
+    log = encode_swipe_records(spark.createDataFrame(
+        rows, "run int, user_id string, target_id string, is_like boolean, timestamp long, offset long"))
+    log = log.select("run", "key", "value", F.lit("swipes").alias("topic"), F.lit(0).alias("partition"), "offset",
+                     F.timestamp_millis("timestamp").alias("timestamp"))
+    for run in range(3):
+        log.where(F.col("run") == run).drop("run").coalesce(1).write.mode("append").parquet(f"{base}/log")
+        for query in run_match_pipeline(spark, f"{base}/log", f"{base}/matches", f"{base}/bad", f"{base}/checkpoint",
+                                        available_now=True):
+            query.awaitTermination()
+    found = parse_matches(logs.read_log(spark, f"{base}/matches"))
+    assert rows_of(found.select("user_a_id", "user_b_id", (F.col("match_ts") / day).cast("int"))) == [
+        ("a", "b", 2), ("b", "a", 4), ("d", "c", 17), ("g", "h", 15)]
+
+
 def test_live_counts_take_late_records(spark, sf001):
     base = run_dir(spark, "late")
     log = jobs.match_log(spark, sf001)
