@@ -44,7 +44,7 @@ def like_triangles(edges: DataFrame) -> DataFrame:
     Each undirected triangle is then checked for the two directed cycles;
     ``no_return`` is true when none of the cycle's reverse edges exists.
     """
-    pairs = _pairs_with_directions(edges)
+    pairs = _pairs_with_directions(edges).checkpoint()  # read by the degrees, the wedges and the closing join
     ends = pairs.select(F.col("lo").alias("v")).unionAll(pairs.select(F.col("hi").alias("v")))
     degree = ends.groupBy("v").agg(F.count("*").alias("deg"))
     ranked = (pairs
@@ -74,13 +74,12 @@ def like_triangles(edges: DataFrame) -> DataFrame:
     wu = F.when(u_is_lo, F.col("_bwd")).otherwise(F.col("_fwd"))
     tri = tri.select("v", "u", "w", "vu", "uv", "vw", "wv", uw.alias("uw"), wu.alias("wu"))
     # Cycle 1: v -> u -> w -> v.  Cycle 2: v -> w -> u -> v.
-    c1 = tri.where(F.col("vu") & F.col("uw") & F.col("wv")).select(
-        F.array("v", "u", "w").alias("cyc"),
-        (~(F.col("uv") | F.col("wu") | F.col("vw"))).alias("no_return"))
-    c2 = tri.where(F.col("vw") & F.col("wu") & F.col("uv")).select(
-        F.array("v", "w", "u").alias("cyc"),
-        (~(F.col("wv") | F.col("uw") | F.col("vu"))).alias("no_return"))
-    cycles = c1.unionByName(c2)
+    one = F.col("vu") & F.col("uw") & F.col("wv")
+    two = F.col("vw") & F.col("wu") & F.col("uv")
+    both = F.array(
+        F.when(one, F.struct(F.array("v", "u", "w").alias("cyc"), (~(F.col("uv") | F.col("wu") | F.col("vw"))).alias("no_return"))),
+        F.when(two, F.struct(F.array("v", "w", "u").alias("cyc"), (~(F.col("wv") | F.col("uw") | F.col("vu"))).alias("no_return"))))
+    cycles = tri.where(one | two).select(F.inline(F.array_compact(both)))
     x0, x1, x2 = F.col("cyc")[0], F.col("cyc")[1], F.col("cyc")[2]
     smallest = F.least(x0, x1, x2)
     return cycles.select(

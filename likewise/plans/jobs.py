@@ -279,8 +279,9 @@ def dedupe_swipe_log(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_swipe_log(spark: SparkSession, data_dir: str, good_dir: str | None = None,
                          bad_dir: str | None = None) -> DataFrame:
     """Validate every record; write good swipes and a quarantine with reasons."""
-    checked = _quarantine(swipe_log(spark, data_dir))
-    base = run_dir(spark, "quarantine") if good_dir is None or bad_dir is None else None
+    base = run_dir(spark, "quarantine")
+    _quarantine(swipe_log(spark, data_dir)).write.parquet(f"{base}/checked")
+    checked = spark.read.parquet(f"{base}/checked")  # decoded once for both folders and the report
     write_quarantine(checked, good_dir or f"{base}/swipes", bad_dir or f"{base}/quarantine")
     return checked.select("topic", "partition", "offset", "status", "user_id", "target_id",
                           "is_like", "event_timestamp", "key_matches")
