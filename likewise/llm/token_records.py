@@ -92,8 +92,9 @@ class Encoder:
 
     def _words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of distinct words, many of them in one call."""
-        # An ASCII word without an apostrophe is one piece and has one token that ends a word.
-        plain = np.fromiter((w.isascii() and "'" not in w for w in words), bool, len(words))
+        # A word of printable ASCII without an apostrophe is one piece and has one token that ends a word.
+        # A control character beside a letter or digit is a piece of its own.
+        plain = np.fromiter((w.isascii() and w.isprintable() and "'" not in w for w in words), bool, len(words))
         counts, parts = np.zeros(len(words), np.int64), []
         order = np.concatenate((np.flatnonzero(plain), np.flatnonzero(~plain)))
         for group, one_piece in ((np.flatnonzero(plain), True), (np.flatnonzero(~plain), False)):

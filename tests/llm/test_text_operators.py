@@ -22,10 +22,11 @@ from likewise.llm import (decontamination, jaccard_join, language_id, mixing, pe
 from likewise.llm.components import connected_components
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long"
-# Made up for the tests: odd white space, scripts without spaces, repeated and missing texts.
+# Made up for the tests: odd white space, stray control characters, scripts without spaces, repeated and missing texts.
 TEXTS = [None, "", "   ", "one", "one two three", "One  two\tTHREE four five six seven eight nine ten eleven",
          "été, naïve «words» — don't 12345", "日本語のテキスト", "<|endoftext|> and <s> </s>", "a" * 500 + " b", "\n\n x \x00 y",
-         "é x≠y Don'T I'LL", "...---... !!!", "               pad", "one two three"]
+         "é x≠y Don'T I'LL", "...---... !!!", "               pad", "one two three",
+         "\x01a", "a\x7fb", "7\x1f \x08x1\x0e. plain"]
 
 
 @pytest.fixture(scope="module")
