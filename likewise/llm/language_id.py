@@ -197,14 +197,14 @@ def labelled_sample(docs: DataFrame, per_language: int, id_column: str, text_col
 
 def identify_languages(docs: DataFrame, per_language: int = 100, *, id_column: str = "doc_id",
                        text_column: str = "text", language_column: str = "lang",
-                       returned: list[str] | None = None) -> DataFrame:
+                       returned: list[str] | None = None, unlearned: str = UNDETERMINED) -> DataFrame:
     """Predicts the language of every whole text; learns from the documents that are not held out.
 
     The training sample is bounded by ``per_language`` documents of each
     language.  Returns one row per input row with the columns ``returned`` (all by
     default), and ``held_out``, ``lang_pred`` and ``score`` (0 to 1; such columns of
-    the input are replaced).  A text that is null or has no letter gets ``und`` and 0, and
-    so does every text when no labelled document can be learned from.
+    the input are replaced).  A text that is null or has no letter gets ``und`` and 0.  When no
+    labelled document can be learned from, every other text gets ``unlearned`` and 0.
     """
     added = ("held_out", "lang_pred", "score")
     kept = [c for c in (docs.columns if returned is None else returned) if c not in added]
@@ -213,7 +213,8 @@ def identify_languages(docs: DataFrame, per_language: int = 100, *, id_column: s
     rows = docs.select(F.col(text_column).alias("_text"), has_letter.alias("_has_letter"), *kept,
                        held_out(id_column).alias("held_out"))
     if not samples:
-        return rows.select(*kept, "held_out", F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
+        language = F.when(F.col("_has_letter"), F.lit(unlearned)).otherwise(F.lit(UNDETERMINED))
+        return rows.select(*kept, "held_out", language.alias("lang_pred"), F.lit(0.0).alias("score"))
     shared = docs.sparkSession.sparkContext.broadcast(train(samples))
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
