@@ -50,7 +50,7 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...], budget: float,
 
 def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), budget: float = 1.5, most: int = 2, *,
                 id_column: str = "doc_id", text_column: str = "text", source_column: str = "source",
-                size: Column | None = None) -> DataFrame:
+                size: Column | None = None, order_by: list[str] | None = None) -> DataFrame:
     """Words that a mix takes from each document.
 
     Returns one row per input row: the id, ``size`` (words, or the given
@@ -59,13 +59,14 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), budget:
     document's first pass ends.  Rows come in that order.  Targets add up to the
     budget, so it is used up at time 1, when every source has reached its own;
     the document that a source is then at is cut there.  A null text has no words;
-    null is a source of its own.  The order depends on ids alone, so reruns
-    agree; repeated rows count as documents of their own.
+    null is a source of its own.  The order depends on ids alone, or on the
+    columns ``order_by``, so reruns agree; repeated rows count as documents of
+    their own.
     """
     words = F.coalesce(F.regexp_count(F.col(text_column), F.lit(WORD)), F.lit(0)).cast("long") if size is None else size
-    id_text = F.col(id_column).cast("string")
+    order = [F.col(c).cast("string") for c in order_by or [id_column]]
     rows = docs.select(F.col(id_column).alias("id"), F.col(source_column).alias("source"), words.alias("size"),
-                       F.xxhash64(F.lit("mix"), id_text).alias("_shuffled"))
+                       F.xxhash64(F.lit("mix"), *order).alias("_shuffled"))
     # One small row per document is kept, so the texts are read once.
     rows = rows.checkpoint()
     targets = source_targets(rows.groupBy("source").agg(F.sum("size").alias("source_size")), weights, budget, most)
@@ -84,7 +85,8 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), budget:
 
 
 def mixed_documents(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), budget: float = 1.5, most: int = 2, *,
-                    id_column: str = "doc_id", text_column: str = "text", source_column: str = "source") -> DataFrame:
+                    id_column: str = "doc_id", text_column: str = "text", source_column: str = "source",
+                    order_by: list[str] | None = None) -> DataFrame:
     """The mixed corpus: each document as often as the mix takes it, cut where the mix stops in it.
 
     Returns the input's columns; the words of a cut text are joined by single
@@ -92,7 +94,7 @@ def mixed_documents(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), bud
     costs nothing and stays once.  Ids must be unique.
     """
     plan = mix_sources(docs, weights, budget, most, id_column=id_column, text_column=text_column,
-                       source_column=source_column)
+                       source_column=source_column, order_by=order_by)
     plan = plan.select(F.col(id_column).alias("_mixed"), F.col("size").alias("_size"), F.col("taken").alias("_taken"))
     copies = (docs.join(plan, F.col(id_column).eqNullSafe(F.col("_mixed")))
               .where((F.col("_taken") > 0) | (F.col("_size") == 0))
