@@ -31,7 +31,15 @@ _DIGITS = re.compile(r"[0-9]+")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _URL = re.compile(r"[^\s<>\"'\x00-\x1f]+")
-_IDENTIFIER = re.compile(r"[\s:=#\"']{1,8}([A-Za-z0-9][A-Za-z0-9_-]{7,63})(?![A-Za-z0-9_-])")
+_AFTER_CUE = re.compile(r"[\s:=#\"']{1,8}")
+_IDENTIFIER = re.compile(r"[A-Za-z0-9][A-Za-z0-9_-]{7,}")
+_IBAN = re.compile(r"[A-Za-z]{2}[0-9]{2}(?: ?[A-Za-z0-9]){11,30}")
+#: Characters of an IBAN by country, without spaces.
+_IBAN_SIZES = {country: int(size) for size, countries in (entry.split(":") for entry in (
+    "15:NO 16:BE 18:DK,FI,FK,FO,GL,NL,SD 19:MK,SI 20:AT,BA,EE,KZ,LT,LU,MN,XK 21:CH,HR,LI,LV "
+    "22:BG,BH,CR,DE,GB,GE,IE,ME,RS,VA 23:AE,GI,IL,IQ,OM,SO,TL 24:AD,CZ,ES,MD,PK,RO,SA,SE,SK,TN,VG "
+    "25:LY,PT,ST 26:IS,TR 27:BI,DJ,FR,GR,IT,MC,MR,SM 28:AL,AZ,BY,CY,DO,GT,HN,HU,LB,NI,PL,SV "
+    "29:BR,EG,PS,QA,UA 30:JO,KW,MU,YE 31:MT,SC 32:LC 33:RU").split()) for country in countries.split(",")}
 _NOT_DIGIT = re.compile(r"[^0-9]")
 
 
@@ -49,6 +57,20 @@ def luhn(digits: str) -> bool:
     return (total + sum((0, 2, 4, 6, 8, 1, 3, 5, 7, 9)[int(d)] for d in digits[-2::-2])) % 10 == 0
 
 
+def iban_end(text: str, start: int) -> int:
+    """End of the IBAN that begins at ``start``, with or without single spaces; ``start`` if there is none."""
+    match = _IBAN.match(text, start)
+    size = _IBAN_SIZES.get(text[start:start + 2].upper())
+    if not match or not size:
+        return start
+    places = [i for i in range(start, match.end()) if text[i] != " "][:size]
+    end = places[-1] + 1
+    if len(places) < size or text[end:end + 1].isalnum():
+        return start
+    own = "".join(text[i] for i in places)
+    return end if int("".join(str(int(c, 36)) for c in own[4:] + own[:4])) % 97 == 1 else start
+
+
 def _automaton() -> ahocorasick.Automaton:
     found = ahocorasick.Automaton()
     for anchor in "@+0123456789":
@@ -100,10 +122,14 @@ def find_spans(text: str) -> list[Span]:
                 if 9 <= len(_NOT_DIGIT.sub("", match[0])) <= 15:
                     spans["phone"].append(match.span())
         elif anchor == "cue":
-            if at >= done["account"] and (match := _IDENTIFIER.match(text, at + 1)) and \
-                    _DIGITS.search(match[1]):
-                done["account"] = match.end(1)
-                spans["account"].append(match.span(1))
+            if at >= done["account"] and (match := _AFTER_CUE.match(text, at + 1)):
+                start = match.end()
+                end = iban_end(text, start)
+                if (match := _IDENTIFIER.match(text, start)) and _DIGITS.search(match[0]):
+                    end = max(end, match.end())
+                if end > start:
+                    done["account"] = end
+                    spans["account"].append((start, end))
         elif (start := at + 1 - len(anchor)) >= done["url"] and (match := _URL.match(text, at + 1)):
             done["url"] = match.end()
             spans["url"].append((start, match.end()))

@@ -131,6 +131,19 @@ def test_personal_data_equals_pattern_search(spark, made, odd_docs):
     assert personal_data.find_personal_data(empty(spark)).count() == 0
 
 
+def test_identifiers_of_any_length_and_grouped_ibans():
+    # Made-up keys, and IBANs from public format examples; none is a real account.
+    long_key, digest = "key_" + "a1B2c3" * 15, "0f" * 64
+    for text, want in ((f"token: {long_key}.", long_key), (f"secret={digest}", digest),
+                       ("IBAN DE89 3704 0044 0532 0130 00 is ours", "DE89 3704 0044 0532 0130 00"),
+                       ("iban: GB82 WEST 1234 5698 7654 32, thanks", "GB82 WEST 1234 5698 7654 32"),
+                       ("IBAN NO93 8601 1117 947", "NO93 8601 1117 947"),
+                       ("IBAN DE89370400440532013000", "DE89370400440532013000"),
+                       ("IBAN DE88 3704 0044 0532 0130 00", None), ("IBAN DE89 3704 0044", None)):
+        found = [text[s.start:s.end] for s in personal_data.find_spans(text) if s.kind == "account"]
+        assert found == ([want] if want else []), text
+
+
 def words_of(text):
     return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
 
