@@ -107,6 +107,10 @@ def word_bytes(words: list[bytes], width: int = _PIECE) -> np.ndarray:
     return np.frombuffer(b"".join(w[:width].ljust(width, b"\0") for w in words), np.uint8).reshape(-1, width)
 
 
+def _pieces(word: bytes) -> list[bytes]:
+    return [word[k:k + _PIECE] for k in range(0, len(word), _PIECE)]
+
+
 def train(samples: list[tuple[str, str]], steps: int = 500, batch: int = 256, seed: int = 5) -> tuple[list[str], ByteGru]:
     """Fits the network to (text, language) pairs; every language weighs the same.  Returns its languages too."""
     languages = sorted({language for _, language in samples})
@@ -115,8 +119,8 @@ def train(samples: list[tuple[str, str]], steps: int = 500, batch: int = 256, se
     for language in languages:
         column = pa.array([text for text, own in samples if own == language], pa.string())
         words = split_words(column, _SEPARATORS, LOWER)
-        pools.append(word_bytes([LOWER[words.data[a:b]].tobytes()
-                                 for a, b in zip(words.starts, words.ends, strict=True)]))
+        pools.append(word_bytes([piece for a, b in zip(words.starts, words.ends, strict=True)
+                                 for piece in _pieces(LOWER[words.data[a:b]].tobytes())]))
     known = [i for i, pool in enumerate(pools) if len(pool)]
     if len(known) < 2:
         return languages, model
@@ -147,10 +151,9 @@ class LanguageReader:
         """Summed log-probabilities of each word's bytes."""
         pieces, owner = [], []
         for i, word in enumerate(words):
-            data = LOWER[np.frombuffer(word.encode(), np.uint8)].tobytes()
-            for k in range(0, len(data), _PIECE):
-                pieces.append(data[k:k + _PIECE])
-                owner.append(i)
+            own = _pieces(LOWER[np.frombuffer(word.encode(), np.uint8)].tobytes())
+            pieces += own
+            owner += [i] * len(own)
         sums = np.zeros((len(words), len(self._model.p["out_b"])), np.float32)
         lengths = np.fromiter(map(len, pieces), np.int64, len(pieces))
         owners, order = np.array(owner, np.int64), np.argsort(lengths, kind="stable")

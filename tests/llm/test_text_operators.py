@@ -308,6 +308,13 @@ def test_language_of_held_out_documents(spark, sf01, made):
     assert language_id.identify_languages(empty(spark)).count() == 0
 
 
+def test_long_words_are_learned_whole():
+    texts = ["a" * 30 + "b" * 30, "a" * 30 + "c" * 30]  # made up: alike in their first 30 bytes
+    languages, model = language_id.train(list(zip(texts, ("x", "y"), strict=True)), steps=100)
+    chances = language_id.LanguageReader(model).scores(pa.array(texts))
+    assert languages == ["x", "y"] and chances[0, 0] > 0.9 and chances[1, 1] > 0.9
+
+
 def test_network_gradients_equal_differences():
     model = language_id.ByteGru(3, hidden=4)
     model.p = {k: v.astype(np.float64) for k, v in model.p.items()}
