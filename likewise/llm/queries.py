@@ -7,8 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from likewise.llm import (decontamination, jaccard_join, language_id, mixing, personal_data, sharding, token_counts,
-                          token_records, vector_search)
+from likewise.llm import (decontamination, importance_resampling, jaccard_join, language_id, merkle_manifest, mixing,
+                          personal_data, sharding, token_counts, token_records, url_filter, vector_search)
+from likewise.llm.url_filter import Rule
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -73,3 +74,29 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
         F.exists("embedding", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf"))).alias("_odd"))
     vectors = vectors.where(F.col("vector").isNotNull() & ~F.coalesce("_odd", F.lit(True))).drop("_odd")
     return vector_search.top_k(vectors.where(F.col("vec_id") % 20 == 0), vectors, k=20)
+
+
+def benchmark_like_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Draws the 5 % of documents whose wording is most like that of the benchmark."""
+    return importance_resampling.importance_scores(_table(spark, data_dir, "documents"),
+                                                   _table(spark, data_dir, "benchmark"), percent=5)
+
+
+#: Sites and sections that were decided by hand.
+URL_RULES = [Rule("allow", "org"), Rule("block", "example.org", "/es/"), Rule("block", "example.org", "/en/1"),
+             Rule("allow", "com", "/fr/"), Rule("block", "com", "/de/")]
+
+
+def judged_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allows or blocks each page by its address."""
+    weights = url_filter.train_filter(url_filter.labelled_urls())
+    return url_filter.judge_urls(_table(spark, data_dir, "pages"), URL_RULES, weights)
+
+
+def checked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Checks a copy of the documents, in which every fifth text has lost its capitals, against their manifest."""
+    changed = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    lower = F.translate("text", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    manifest = merkle_manifest.build_manifest(_table(spark, data_dir, "documents"),
+                                              {"text": F.when(changed, lower).otherwise(F.col("text"))})
+    return merkle_manifest.check_documents(manifest)
