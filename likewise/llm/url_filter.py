@@ -37,6 +37,13 @@ https://click-track.example/de/10 https://www.ads-network.example/banner https:/
 https://free-iphone.example/claim https://free-gift.example/win https://free-crack.example/serial https://warez-free.example/dl
 https://keygen-crack.example/get https://torrent-free.example/movie https://malware-scan.example/alert
 https://win-prize.example/claim https://crypto-doubler.example/send https://fake-login.example/bank
+https://www.adult-dating.example/de/8 https://live-sexcam.example/fr/30 https://xxx-tube.example/es/2 https://adult-porn.example/hd
+https://casino-bonus.example/de/61 https://poker-casino.example/en/18 https://slots-jackpot.example/fr/4 https://free-poker.example/play
+https://sports-betting.example/de/27 https://bets-bonus.example/es/13 https://cheap-viagra-pills.example/en/9
+https://online-pharma.example/order https://buy-pills.example/fr/58 https://replica-watches.example/cheap
+https://fast-loans.example/apply https://payday-cash.example/loans https://buy-backlink.example/seo https://spam-seo.example/de/16
+https://ads-click.example/track https://banner-ads.example/es/7 https://pixel-tracking.example/c/9 https://free-prize.example/claim
+https://free-warez.example/crack https://serial-keygen.example/free https://torrent-movie.example/free https://fake-bank-login.example/
 """.split()
 
 #: Made-up addresses of ordinary sites.
@@ -59,6 +66,10 @@ https://consumer-advice.example/en/808 https://www.film-festival.example/fr/71 h
 https://www.open-university.example/en/38 https://blog.beekeeping.example/es/910 https://volunteers.example/en/7
 https://www.public-library.example/en/19 https://blog.family-walks.example/de/244 https://m.evening-post.example/en/350
 https://www.water-board.example/fr/6 https://rivers.example/en/62 https://www.fire-service.example/en/5
+https://www.news-archive.example/world/22 https://blog.cycling-club.example/routes https://www.school-museum.example/visit
+https://health-library.example/en/9 https://www.science-museum.example/courses https://m.weather-report.example/fr/15
+https://football-news.example/results https://www.theatre-club.example/tickets https://blog.garden-birds.example/species
+https://www.language-courses.example/timetable https://history-books.example/reviews/4 https://research-software.example/guide.html
 """.split()
 
 
@@ -139,18 +150,23 @@ def _host_and_path(url: str) -> tuple[str, str]:
     return (found[1].lower(), found[2]) if found else ("", "")
 
 
-def train_filter(labelled: list[tuple[str, bool]], steps: int = 400, rate: float = 0.05,
+def train_filter(labelled: list[tuple[str, bool]], prior: float = 0.1, steps: int = 400, rate: float = 0.05,
                  decay: float = 1e-3) -> np.ndarray:
-    """Weights of all buckets and, last, the bias, fitted by gradient descent; the table is meant to be small."""
+    """Weights of all buckets, fitted by gradient descent, and last the bias; the table is meant to be small.
+
+    The bias is not learned, as the table doesn't tell how common unwanted
+    addresses are: ``prior`` is the chance of one whose wording is all new.
+    """
     weights = np.zeros(_BUCKETS + 1)
+    weights[-1] = np.log(prior / (1 - prior))
     if not labelled:
         return weights
     rows, buckets = character_runs([_host_and_path(url) for url, _ in labelled])
     unwanted = np.array([label for _, label in labelled], float)
     for _ in range(steps):
         error = _chances(rows, buckets, len(labelled), weights) - unwanted
-        slope = np.append(np.bincount(buckets, error[rows], _BUCKETS), error.sum())
-        weights -= rate * (slope / np.sqrt(len(labelled)) + decay * weights)
+        slope = np.bincount(buckets, error[rows], _BUCKETS)
+        weights[:-1] -= rate * (slope / np.sqrt(len(labelled)) + decay * weights[:-1])
     return weights
 
 
