@@ -84,26 +84,29 @@ def normalize_swipes(decoded: DataFrame) -> DataFrame:
     """Name the clocks: client time ``event_timestamp``, record time ``ingest_time``.
 
     ``ingest_date`` is the UTC date of the record time.  The client time is
-    kept as sent, never rescaled.
+    kept as sent, never rescaled.  The place in the log stays.
     """
     return decoded.select(
+        "topic", "partition", "offset",
         "user_id", "target_id", "is_like", "event_timestamp",
         F.col("timestamp").alias("ingest_time"),
         utc_date(F.col("timestamp")).alias("ingest_date"),
     )
 
 
-def swipe_table_rows(log: DataFrame, users: DataFrame, *, broadcast_rows: int | None = None) -> DataFrame:
+def swipe_table_rows(log: DataFrame, users: DataFrame, kept: list[str] | None = None, *,
+                     broadcast_rows: int | None = None) -> DataFrame:
     """Batch form of the ingest job: the swipe table's rows from a log.
 
     One row per distinct record; undecodable values keep their row with null
-    fields; tier and region come from the member with exactly that id.
+    fields; tier and region come from the member with exactly that id.  ``kept``
+    names columns of the record to add.
     """
     from likewise.operators.enrich import enrich_swipes
 
     records = log.dropDuplicates(["topic", "partition", "offset"])
     rows = normalize_swipes(decode_swipes(records))
-    return enrich_swipes(rows, users, broadcast_rows=broadcast_rows).select(*SWIPE_TABLE_COLUMNS)
+    return enrich_swipes(rows, users, broadcast_rows=broadcast_rows).select(*SWIPE_TABLE_COLUMNS, *(kept or []))
 
 
 def encode_swipe_records(swipes: DataFrame) -> DataFrame:

@@ -1,19 +1,22 @@
 """Swipe table jobs: streaming ingest, maintenance rewrites and pruned reads.
 
-Each job takes ``(spark, data_dir)``; the table it works on is created under
-a fresh folder in the session's shared checkpoint folder by running the
-streaming ingest over the data folder's swipe log.
+Each job takes ``(spark, data_dir)``; the table it works on is created with a
+new name, in the session's shared checkpoint folder, by running the streaming
+ingest over the data folder's swipe log.
 """
 
 from __future__ import annotations
 
+import uuid
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from likewise.operators import clustering
+from likewise.operators import clustering, timeline
 from likewise.operators.decode import swipe_table_rows
 from likewise.plans import jobs
-from likewise.schemas import SWIPE_TABLE_COLUMNS, SWIPE_TABLE_PARTITIONS
+from likewise.schemas import SWIPE_TABLE_COLUMNS
 from likewise.session import run_dir
 from likewise.sources import tables
 from likewise.streaming.ingest import run_ingest_pipeline
@@ -21,10 +24,9 @@ from likewise.streaming.ingest import run_ingest_pipeline
 
 def build_swipe_table(spark: SparkSession, data_dir: str, table: str | None = None,
                       checkpoint: str | None = None) -> str:
-    """Run the ingest stream over the whole swipe log; returns the table folder."""
-    base = run_dir(spark, "swipe-table")
-    table = table or f"{base}/table"
-    checkpoint = checkpoint or f"{base}/checkpoint"
+    """Run the ingest stream over the whole swipe log; returns the table's name, by default a new one."""
+    table = table or f"swipes_{uuid.uuid4().hex[:12]}"
+    checkpoint = checkpoint or run_dir(spark, "ingest")
     query = run_ingest_pipeline(spark, jobs._path(data_dir, "swipe_log"),
                                 jobs.members(spark, data_dir), table, checkpoint,
                                 available_now=True)
@@ -45,7 +47,7 @@ def add_request_history(spark: SparkSession, data_dir: str, table: str, folder:
     """
     jobs.publish_swipe_requests(spark, data_dir, f"{folder}/log")
     run_ingest_pipeline(spark, f"{folder}/log", jobs.members(spark, data_dir), table, f"{folder}/checkpoint",
-                        available_now=True).awaitTermination()
+                        available_now=True, ingest="history").awaitTermination()
 
 
 def import_request_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,22 +108,44 @@ def swipes_between(spark: SparkSession, data_dir: str, user: str | None = None,
     return clustering.swipes_between(df, user=user, target=target)
 
 
+def erase_members(spark: SparkSession, table: str, store: str, members: DataFrame) -> None:
+    """Erases the members in ``user_id`` from the swipe table and the timeline store, as a deletion request demands.
+
+    Stop the streams that write to them first; their progress stays as it is.
+    """
+    clustering.erase_members(spark, table, members)
+    tables.erase_timeline_members(spark, store, members)
+
+
+def member_data(swipes: DataFrame, profiles: DataFrame, items: DataFrame, members: DataFrame | None = None) -> DataFrame:
+    """What is stored about each member: profile, own swipes and matches, one row per fact.
+
+    ``members`` limits it to the ids in ``user_id``.  Swipes by others are left out,
+    since they tell who liked whom.
+    """
+    item = timeline.item_time(items.where(F.col("pk").startswith(timeline.USER_PREFIX)))
+    parts = [
+        profiles.select(F.col("user_id").alias("member_id"), F.lit("profile").alias("kind"),
+                        F.unix_millis("signup_time").alias("at_ms"), "subscription_tier", "region", "display_name"),
+        swipes.select(F.col("user_id").alias("member_id"), F.lit("swipe").alias("kind"), F.unix_millis("ingest_time").alias("at_ms"),
+                      F.col("target_id").alias("other_id"), "is_like", "event_timestamp", "subscription_tier", "region"),
+        item.select(F.expr(f"substring(pk, {len(timeline.USER_PREFIX) + 1})").alias("member_id"), F.lit("match").alias("kind"),
+                    F.col("item_ts").alias("at_ms"), F.col("partner_id").alias("other_id"), "match_id"),
+    ]
+    facts = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts).where("member_id <> ''")
+    if members is not None:
+        facts = facts.join(members.select(F.col("user_id").alias("member_id")).distinct(), "member_id", "left_semi")
+    return facts.select("member_id", "kind", "at_ms", "other_id", "is_like", "event_timestamp", "match_id",
+                        "subscription_tier", "region", "display_name")
+
+
+def export_member_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored data of every member, as a data access request demands."""
+    return member_data(tables.read_swipe_table(spark, build_swipe_table(spark, data_dir)),
+                       tables.read_table(spark, data_dir, "member_profiles"), jobs.timeline_items(spark, data_dir))
+
+
 def swipe_table_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table's rows computed in one batch (the same rows the stream writes)."""
     return swipe_table_rows(jobs.swipe_log(spark, data_dir),
                             jobs.members(spark, data_dir)).select(*SWIPE_TABLE_COLUMNS)
-
-
-__all__ = [
-    "SWIPE_TABLE_PARTITIONS",
-    "backfill_swipe_table",
-    "build_swipe_table",
-    "add_request_history",
-    "cluster_swipe_table",
-    "compact_swipe_table",
-    "import_request_history",
-    "ingest_swipe_table",
-    "scan_swipe_table",
-    "swipe_table_batch",
-    "swipes_between",
-]

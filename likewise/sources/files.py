@@ -1,4 +1,4 @@
-"""Small files and paths in any store that Spark can reach."""
+"""Paths in any store that Spark can reach."""
 
 from __future__ import annotations
 
@@ -19,34 +19,3 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     """Names in a folder, sorted; empty if there is no such folder."""
     store, place = _store(spark, folder)
     return sorted(s.getPath().getName() for s in store.listStatus(place)) if store.exists(place) else []
-
-
-def read_text(spark: SparkSession, path: str) -> str:
-    store, place = _store(spark, path)
-    stream = store.open(place)
-    try:
-        return spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
-    finally:
-        stream.close()
-
-
-def publish_text(spark: SparkSession, path: str, text: str) -> bool:
-    """Makes a file appear with its whole content; false if the path is taken."""
-    folder, _, name = path.rpartition("/")
-    draft = f"{folder}/.{spark._jvm.java.util.UUID.randomUUID().toString()}.{name}"
-    store, place = _store(spark, draft)
-    stream = store.create(place, False)
-    stream.write(bytearray(text.encode()))
-    stream.close()
-    jvm = spark._jvm
-    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(store.getUri(), spark._jsc.hadoopConfiguration())
-    target = jvm.org.apache.hadoop.fs.Path(path)
-    options = spark.sparkContext._gateway.new_array(getattr(jvm.org.apache.hadoop.fs, "Options$Rename"), 0)
-    try:
-        context.rename(store.makeQualified(place), store.makeQualified(target), options)
-        return True
-    except Exception:
-        if store.exists(target):
-            store.delete(place, False)
-            return False
-        raise

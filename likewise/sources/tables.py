@@ -1,24 +1,20 @@
 """Tables: request journal, member dimension, swipe table and timeline store.
 
-The swipe table is a Parquet folder partitioned by ingest day and region.
-Writes add complete data folders and then a commit naming them; rewrites
-(backfill, compaction, clustering) write new folders and commit a version
-that replaces the folders they read, so a reader sees the old version or the
-new one, never a mix.
+The swipe table is a catalog table of Parquet files, partitioned by ingest day
+and region.  Appends go through the catalog.  A rewrite of the whole table
+fills a new folder and then points the table to it, so a reader sees the old
+files or the new ones, never a mix.  Changes to a few partitions overwrite just
+those.  The timeline store is a Parquet folder partitioned by a hash of the owner.
 """
 
 from __future__ import annotations
 
-import json
 import uuid
-from collections.abc import Callable
-from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
-from likewise.sources import files
 from likewise.schemas import (
     MEMBER_SCHEMA,
     REQUEST_SCHEMA,
@@ -26,6 +22,8 @@ from likewise.schemas import (
     SWIPE_TABLE_SCHEMA,
     TIMELINE_SCHEMA,
 )
+from likewise.session import shared_dir
+from likewise.sources import files
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -45,167 +43,183 @@ def load_user_dim(spark: SparkSession, src: str) -> DataFrame:
 
 
 # --------------------------------------------------------------------------
-# Versioned Parquet tables
+# Swipe table
 # --------------------------------------------------------------------------
-#
-# A table folder holds data folders under ``parts/`` and a commit log under
-# ``_log/``.  Each commit is one JSON file that names the data folders of its
-# version and the last micro-batch of each stream that is in them; readers use
-# the newest commit.  A commit appears whole and only if its number is free,
-# so of two writers one has to look again and retry.  On a cluster with a table
-# format such as Delta or Iceberg the same jobs map onto its own commits.
 
+#: The folder of a region: Spark writes an empty and a null partition value alike, so regions are marked.
+REGION_FOLDER = "region_folder"
+STORED_PARTITIONS = ["ingest_date", REGION_FOLDER]
+#: Which log record a row came from; ``ingest`` names the stream that brought it.
+RECORD = ["ingest", "topic", "partition", "offset"]
+LIVE = "live"
+_STORED_SCHEMA = StructType([
+    *[f for f in SWIPE_TABLE_SCHEMA.fields if f.name not in STORED_PARTITIONS],
+    StructField("ingest", StringType()), StructField("topic", StringType()), StructField("partition", IntegerType()),
+    StructField("offset", LongType()), SWIPE_TABLE_SCHEMA["ingest_date"], StructField(REGION_FOLDER, StringType())])
+STORED_COLUMNS = [f.name for f in _STORED_SCHEMA.fields]
+TARGET_FILE_BYTES = 128 << 20
+FILE_ROWS = 2_000_000
 
-class Version(NamedTuple):
-    """``folders`` are data folders; ``batches`` has the last batch id of each stream."""
 
-    number: int
-    folders: list[str]
-    batches: dict[str, int]
+def region_folder(region: Column) -> Column:
+    return F.when(region.isNull(), "none").otherwise(F.concat(F.lit("is_"), region))
 
 
-def current_version(spark: SparkSession, table: str) -> Version:
-    """The table's newest version; number 0 if there is no table."""
-    log = f"{table.rstrip('/')}/_log"
-    names = [n for n in files.list_names(spark, log) if not n.startswith(".") and n.endswith(".json")]
-    if not names:
-        return Version(0, [], {})
-    found = json.loads(files.read_text(spark, f"{log}/{names[-1]}"))
-    return Version(int(names[-1].removesuffix(".json")), found["folders"], found["batches"])
+def table_folder(spark: SparkSession, table: str) -> str:
+    """The folder that the table points to now."""
+    return spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = 'Location'").first()["data_type"]
 
 
-def commit(spark: SparkSession, table: str, old: list[str], new: list[str],
-           batch: tuple[str, int] | None = None) -> bool:
-    """Replaces the folders ``old`` by ``new`` in the newest version; keeps what others have added.
+def create_swipe_table(spark: SparkSession, table: str, folder: str | None = None) -> None:
+    """Creates the swipe table in the catalog if it is absent; existing data is never dropped.
 
-    With ``batch`` (stream and batch id) nothing happens, and the result is
-    false, if the stream's batch is in the table already.  Raises ValueError
-    if another rewrite has replaced one of the old folders.
+    Its files go below ``folder``, by default in the shared folder.  Partitions are
+    found by listing, not kept in a metastore, so that a switch of folders is one step.
     """
-    while True:
-        version = current_version(spark, table)
-        if batch and version.batches.get(batch[0], -1) >= batch[1]:
-            return False
-        if not set(old) <= set(version.folders):
-            raise ValueError(f"{table} was rewritten meanwhile")
-        folders = [f for f in version.folders if f not in set(old)] + new
-        batches = version.batches | (dict([batch]) if batch else {})
-        if files.publish_text(spark, f"{table.rstrip('/')}/_log/{version.number + 1:012d}.json",
-                              json.dumps({"folders": folders, "batches": batches})):
-            return True
-
-
-def new_part_dir(table: str, label: str) -> str:
-    return f"{table.rstrip('/')}/parts/part={label}-{uuid.uuid4().hex[:12]}"
-
-
-def read_parts(spark: SparkSession, table: str, folders: list[str], schema: StructType) -> DataFrame:
-    """Rows of some data folders of a table; ``part`` is the name of a row's folder."""
-    if not folders:
-        return spark.createDataFrame([], StructType([*schema.fields, StructField("part", StringType())]))
-    return (spark.read.schema(StructType([*schema.fields, StructField("part", StringType())]))
-            .option("basePath", f"{table.rstrip('/')}/parts").parquet(*folders))
-
-
-# --------------------------------------------------------------------------
-# Swipe table
-# --------------------------------------------------------------------------
+    if spark.catalog.tableExists(table):
+        return
+    folder = folder or f"{shared_dir(spark)}/likewise/tables/{table}"
+    tracked = "spark.sql.hive.manageFilesourcePartitions"
+    before = spark.conf.get(tracked)
+    spark.conf.set(tracked, "false")
+    try:
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in _STORED_SCHEMA.fields)
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({columns}) USING parquet "
+                  f"PARTITIONED BY ({', '.join(STORED_PARTITIONS)}) LOCATION '{_new_folder(folder, 0)}'")
+    finally:
+        spark.conf.set(tracked, before)
 
 
-#: The folder of a region: Spark writes an empty and a null partition value alike, so regions are marked.
-REGION_FOLDER = "region_folder"
-STORED_PARTITIONS = ["ingest_date", REGION_FOLDER]
-_STORED_SCHEMA = StructType([*SWIPE_TABLE_SCHEMA.fields, StructField(REGION_FOLDER, StringType())])
-TARGET_FILE_BYTES = 128 << 20
+def _new_folder(parent: str, resets: int) -> str:
+    return f"{parent.rstrip('/')}/{resets}-{uuid.uuid4().hex[:12]}"
 
 
-def region_folder(region: str | None) -> str:
-    return "none" if region is None else f"is_{region}"
+def resets(spark: SparkSession, table: str) -> int:
+    """How often the table was reset; its folder's name begins with that number."""
+    return int(table_folder(spark, table).rpartition("/")[2].partition("-")[0])
 
 
-def create_swipe_table(spark: SparkSession, path: str) -> None:
-    """Create the swipe table at ``path`` (an empty first version) if it is absent.
-
-    Existing data is never dropped.
-    """
-    if not current_version(spark, path).number:
-        files.publish_text(spark, f"{path.rstrip('/')}/_log/{1:012d}.json", json.dumps({"folders": [], "batches": {}}))
+def all_versions(spark: SparkSession, table: str) -> list[str]:
+    """All folders that the table has ever pointed to, the present one last."""
+    current = table_folder(spark, table)
+    parent, _, name = current.rpartition("/")
+    return [f"{parent}/{n}" for n in files.list_names(spark, parent) if n != name] + [current]
 
 
-#: Resets are counted among the batches of a version, under this name.
-RESETS = "resets"
+def _point_to(spark: SparkSession, table: str, folder: str) -> None:
+    spark.sql(f"ALTER TABLE {table} SET LOCATION '{folder}'")
+    spark.catalog.refreshTable(table)
 
 
-def reset_swipe_table(spark: SparkSession, path: str) -> None:
-    """Starts the swipe table afresh: a version without rows that has forgotten all ingested batches.
+def reset_swipe_table(spark: SparkSession, table: str) -> None:
+    """Starts the swipe table afresh, without rows.
 
-    Stop the ingest first.  Its next start sees the reset and leaves its old
-    progress behind.  Old data folders are no longer read; removing them is
-    left to the store's own retention rules.
+    Stop the ingest first.  Its progress belongs to the table's number of resets,
+    so its next start reads the log from the beginning.  Removing the old files is
+    left to the store's retention rules.
     """
-    while True:
-        version = current_version(spark, path)
-        fresh = json.dumps({"folders": [], "batches": {RESETS: version.batches.get(RESETS, 0) + 1}})
-        if files.publish_text(spark, f"{path.rstrip('/')}/_log/{version.number + 1:012d}.json", fresh):
-            return
+    _point_to(spark, table, _new_folder(table_folder(spark, table).rpartition("/")[0], resets(spark, table) + 1))
 
 
-def stored_swipes(spark: SparkSession, path: str, folders: list[str] | None = None) -> DataFrame:
-    """Rows of the swipe table (or of some of its folders) with their region and data folders."""
-    folders = current_version(spark, path).folders if folders is None else folders
-    return read_parts(spark, path, folders, _STORED_SCHEMA)
+def stored_swipes(spark: SparkSession, table: str, folder: str | None = None) -> DataFrame:
+    """Rows of the swipe table, or of one of its folders, with their log records and region folders."""
+    if folder is None:
+        spark.catalog.refreshTable(table)  # a stream may have appended from a session of its own
+        rows = spark.table(table)
+    else:
+        rows = spark.read.schema(_STORED_SCHEMA).parquet(folder)
+    return rows.where(F.col("offset").isNotNull())
 
 
-def read_swipe_table(spark: SparkSession, path: str) -> DataFrame:
-    """All rows of the swipe table's current version."""
-    return stored_swipes(spark, path).select(*SWIPE_TABLE_COLUMNS)
+def read_swipe_table(spark: SparkSession, table: str) -> DataFrame:
+    """All rows of the swipe table."""
+    return stored_swipes(spark, table).select(*SWIPE_TABLE_COLUMNS)
 
 
-def scan_swipe_table(spark: SparkSession, path: str, *, from_date=None, to_date=None,
+def scan_swipe_table(spark: SparkSession, table: str, *, from_date=None, to_date=None,
                      regions: list | None = None) -> DataFrame:
     """Read the swipe table, keeping only the partitions that can match.
 
-    The filters are on the partition columns, so Spark lists and reads only
-    the matching folders.  ``regions`` may hold ``None`` to select rows with a
-    null region; an empty region is one of its own.
+    The filters are on the partition columns, so Spark reads only the matching
+    folders.  ``regions`` may hold ``None`` to select rows with a null region; an
+    empty region is one of its own.
     """
-    df = stored_swipes(spark, path)
+    df = stored_swipes(spark, table)
     if from_date is not None:
         df = df.where(F.col("ingest_date") >= F.lit(from_date).cast("date"))
     if to_date is not None:
         df = df.where(F.col("ingest_date") <= F.lit(to_date).cast("date"))
     if regions is not None:
-        df = df.where(F.col(REGION_FOLDER).isin([region_folder(r) for r in regions]))
+        df = df.where(F.col(REGION_FOLDER).isin(["none" if r is None else f"is_{r}" for r in regions]))
     return df.select(*SWIPE_TABLE_COLUMNS)
 
 
 def with_region_folder(rows: DataFrame) -> DataFrame:
-    name = F.when(F.col("region").isNull(), "none").otherwise(F.concat(F.lit("is_"), "region"))
-    return rows.select(*SWIPE_TABLE_COLUMNS).withColumn(REGION_FOLDER, name)
+    """Rows with the table's columns and log records, as the table stores them."""
+    return rows.withColumn(REGION_FOLDER, region_folder(F.col("region"))).select(*STORED_COLUMNS)
+
+
+def gathered(rows: DataFrame, file_rows: int = FILE_ROWS) -> DataFrame:
+    """Stored rows dealt out so that a partition is written as one file, or as one per ``file_rows`` rows.
+
+    Only partitions with more rows than that are listed, at most one entry for
+    each day and region.  This doesn't rely on adaptive execution, which Spark
+    turns off in streams with state.
+    """
+    large = rows.groupBy(*STORED_PARTITIONS).count().where(F.col("count") > file_rows).collect()
+    part = F.lit(0)
+    if large:
+        files_of = F.create_map(*[F.lit(v) for r in large for v in (f"{r[0]}/{r[1]}", -(-r["count"] // file_rows))])
+        name = F.concat_ws("/", *[F.col(c).cast("string") for c in STORED_PARTITIONS])
+        part = F.pmod(F.xxhash64(*RECORD), F.coalesce(F.try_element_at(files_of, name), F.lit(1)))
+    return rows.repartition(*STORED_PARTITIONS, part)
 
 
-def write_swipe_parts(rows: DataFrame, folder: str) -> None:
-    """Write swipe-table rows into one new data folder, partitioned by day and region.
+def append_swipe_rows(spark: SparkSession, table: str, rows: DataFrame, *, may_repeat: bool = False) -> None:
+    """Appends rows with their log records to the swipe table.
 
-    The rebalance hint gathers the rows of a partition in few tasks and splits
-    a large partition over several, by the session's advisory partition size.
+    ``may_repeat`` leaves out rows whose log record is in the table, as for a
+    micro-batch that comes again after a failure.  Only the days of the new rows
+    are searched.
     """
-    (with_region_folder(rows).hint("rebalance", *STORED_PARTITIONS)
-     .write.partitionBy(*STORED_PARTITIONS).parquet(folder))
+    rows = with_region_folder(rows).persist()
+    try:
+        added = rows
+        if may_repeat:
+            days = [r[0] for r in rows.select("ingest_date").distinct().collect()]
+            present = stored_swipes(spark, table).where(F.col("ingest_date").isin(days)).select(*RECORD)
+            added = rows.join(present, RECORD, "left_anti").select(*STORED_COLUMNS)
+        gathered(added).write.insertInto(table)
+    finally:
+        rows.unpersist()
+
+
+def replace_table(spark: SparkSession, table: str, rewrite, **options: str) -> None:
+    """Writes ``rewrite`` of all stored rows to a new folder and switches the table to it.
+
+    Run it while no ingest is appending; if files were added meanwhile, it raises
+    RuntimeError and the table stays as it is.
+    """
+    before = stored_swipes(spark, table)
+    names = set(before.inputFiles())
+    folder = _new_folder(table_folder(spark, table).rpartition("/")[0], resets(spark, table))
+    rewrite(before).select(*STORED_COLUMNS).write.options(**options).partitionBy(*STORED_PARTITIONS).parquet(folder)
+    if set(stored_swipes(spark, table).inputFiles()) != names:
+        raise RuntimeError(f"{table} was appended to during its rewrite; stop the ingest and try again")
+    _point_to(spark, table, folder)
 
 
-def append_swipe_rows(spark: SparkSession, path: str, rows: DataFrame,
-                      batch: tuple[str, int] | None = None) -> bool:
-    """Append rows to the swipe table as one new data folder and commit it.
+def overwrite_partitions(folder: str, rows: DataFrame, touched: DataFrame, columns: list[str]) -> None:
+    """Replaces the partitions ``touched`` of a Parquet folder by ``rows``; all others stay.
 
-    ``batch`` names the stream and micro-batch; one that is in the table, under
-    whatever folders by now, is not added again, and the result is false.
+    Spark writes all new files first and then swaps partition by partition.  A
+    partition that it gets no row for would keep its old files, so each one also
+    gets a row of nulls, which readers skip.
     """
-    if batch and current_version(spark, path).batches.get(batch[0], -1) >= batch[1]:
-        return False
-    folder = new_part_dir(path, "append")
-    write_swipe_parts(rows, folder)
-    return commit(spark, path, [], [folder], batch)
+    marks = touched.select(*columns).distinct().select(
+        *[F.col(f.name) if f.name in columns else F.lit(None).cast(f.dataType).alias(f.name) for f in rows.schema.fields])
+    (rows.unionByName(marks).repartition(*columns).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*columns).parquet(folder))
 
 
 # --------------------------------------------------------------------------
@@ -216,7 +230,8 @@ def append_swipe_rows(spark: SparkSession, path: str, rows: DataFrame,
 _PUT_SCHEMA = StructType([*TIMELINE_SCHEMA.fields, StructField("log_time", TimestampType()),
                           StructField("partition", IntegerType()), StructField("offset", LongType())])
 _PUT_COLUMNS = [f.name for f in _PUT_SCHEMA.fields]
-MERGE_FOLDERS = 50
+_STORE_SCHEMA = StructType([*_PUT_SCHEMA.fields, StructField("bucket", IntegerType())])
+TIMELINE_BUCKETS = 64
 
 
 def _last_puts(puts: DataFrame) -> DataFrame:
@@ -226,32 +241,66 @@ def _last_puts(puts: DataFrame) -> DataFrame:
     return puts.groupBy("pk", "sk").agg(F.coalesce(last, only).alias("_put")).select("_put.*")
 
 
-def put_timeline_items(spark: SparkSession, store: str, items: DataFrame, *, batch: tuple[str, int] | None = None,
-                       replace: bool = False) -> bool:
-    """Writes items as one new folder; readers take the last write to each key in log order.
+def _bucket_of(pk: Column, buckets: int) -> Column:
+    return F.pmod(F.xxhash64(pk), F.lit(buckets)).cast("int")
+
 
-    Items may lack ``log_time, partition, offset``: then any write with a log
-    position wins over them.  ``replace`` swaps the whole store.  When many
-    folders have gathered, they are merged into one.
+def stored_timeline(spark: SparkSession, store: str) -> DataFrame:
+    """Items of a timeline store with the log positions of their writes and their buckets."""
+    if not files.list_names(spark, store):
+        return spark.createDataFrame([], _STORE_SCHEMA)
+    return spark.read.schema(_STORE_SCHEMA).parquet(store).where(F.col("pk").isNotNull())
+
+
+def put_timeline_items(spark: SparkSession, store: str, items: DataFrame, *, replace: bool = False,
+                       buckets: int = TIMELINE_BUCKETS) -> None:
+    """Writes items into the store; the last write to each key in log order stays.
+
+    Only the buckets of the written owners are rewritten.  Items may lack
+    ``log_time, partition, offset``: then any write with a log position wins over
+    them.  Putting the same items again changes nothing.  ``replace`` swaps the
+    whole store.  A store keeps the number of ``buckets`` it was created with.
     """
-    version = current_version(spark, store)
-    if batch and version.batches.get(batch[0], -1) >= batch[1]:
-        return False
     for field in _PUT_SCHEMA.fields:
         if field.name not in items.columns:
             items = items.withColumn(field.name, F.lit(None).cast(field.dataType))
-    folder = new_part_dir(store, "puts")
-    _last_puts(items.select(*_PUT_COLUMNS)).write.parquet(folder)
-    added = commit(spark, store, version.folders if replace else [], [folder], batch)
-    folders = current_version(spark, store).folders
-    if len(folders) > MERGE_FOLDERS:
-        merged = new_part_dir(store, "merged")
-        _last_puts(read_parts(spark, store, folders, _PUT_SCHEMA).select(*_PUT_COLUMNS)).write.parquet(merged)
-        commit(spark, store, folders, [merged])
-    return added
-
-
-def read_timeline(spark: SparkSession, path: str) -> DataFrame:
-    """Current items of a timeline store (empty if it has no commit yet)."""
-    puts = read_parts(spark, path, current_version(spark, path).folders, _PUT_SCHEMA)
-    return _last_puts(puts.select(*_PUT_COLUMNS)).select(*[f.name for f in TIMELINE_SCHEMA.fields])
+    items = items.select(*_PUT_COLUMNS)
+    bucket = _bucket_of(F.col("pk"), buckets).alias("bucket")
+    if replace:
+        (_last_puts(items).select(*_PUT_COLUMNS, bucket).repartition("bucket")
+         .write.mode("overwrite").partitionBy("bucket").parquet(store))
+        return
+    touched = [r[0] for r in items.select(bucket).distinct().collect()]
+    if not touched:
+        return
+    kept = stored_timeline(spark, store).where(F.col("bucket").isin(touched)).select(*_PUT_COLUMNS)
+    merged = _last_puts(kept.unionAll(items)).select(*_PUT_COLUMNS, bucket)
+    overwrite_partitions(store, merged, spark.createDataFrame([(b,) for b in touched], "bucket int"), ["bucket"])
+
+
+def read_timeline(spark: SparkSession, store: str, owner: str | None = None,
+                  buckets: int = TIMELINE_BUCKETS) -> DataFrame:
+    """Current items of a timeline store (empty if there is none yet), or those of one owner's ``pk`` alone.
+
+    One owner's items lie in one bucket, and only that is read.
+    """
+    items = stored_timeline(spark, store)
+    if owner is not None:
+        number = spark.range(1).select(_bucket_of(F.lit(owner), buckets)).first()[0]
+        items = items.where((F.col("bucket") == number) & (F.col("pk") == owner))
+    return items.select(*[f.name for f in TIMELINE_SCHEMA.fields])
+
+
+def erase_timeline_members(spark: SparkSession, store: str, members: DataFrame) -> None:
+    """Erases all items that belong to or name the members in ``user_id``; only their buckets are rewritten."""
+    ids = members.select(F.col("user_id").alias("_id"), F.concat(F.lit("USER#"), "user_id").alias("_pk")).distinct()
+    items = stored_timeline(spark, store)
+    own = items.join(ids, F.col("_pk") == F.col("pk"), "left_semi")
+    partners = items.join(ids, F.col("_id") == F.col("partner_id"), "left_semi")
+    touched = own.unionAll(partners).select("bucket").distinct().checkpoint()
+    if touched.isEmpty():
+        return
+    kept = items.join(touched, "bucket", "left_semi")
+    for same in (F.col("_pk") == F.col("pk"), F.col("_id") == F.col("partner_id")):
+        kept = kept.join(ids, same, "left_anti")
+    overwrite_partitions(store, kept.select(*_PUT_COLUMNS, "bucket"), touched, ["bucket"])

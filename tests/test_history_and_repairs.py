@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from datetime import datetime, timedelta
 
 from pyspark.sql import functions as F
@@ -58,13 +59,13 @@ def test_repair_restores_lost_items_once(spark):
 
 
 def test_reset_reads_the_log_again(spark, sf001):
-    base = run_dir(spark, "reset")
+    base, table = run_dir(spark, "reset"), f"swipes_{uuid.uuid4().hex[:12]}"
     users = jobs.members(spark, sf001)
 
     def ingest(dimension, **options):
-        run_ingest_pipeline(spark, f"{sf001}/swipe_log.parquet", dimension, f"{base}/table", f"{base}/checkpoint",
+        run_ingest_pipeline(spark, f"{sf001}/swipe_log.parquet", dimension, table, f"{base}/checkpoint",
                             available_now=True, **options).awaitTermination()
-        return rows_of(tables.read_swipe_table(spark, f"{base}/table"))
+        return rows_of(tables.read_swipe_table(spark, table))
 
     want = rows_of(table_jobs.swipe_table_batch(spark, sf001))
     assert {r[-1] for r in ingest(users.limit(0))} == {None}

@@ -9,7 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from likewise.operators import clustering
-from likewise.operators.decode import encode_swipe_records
+from likewise.operators.decode import encode_swipe_records, swipe_table_rows
 from likewise.operators.matches import parse_matches, skipped_matches
 from likewise.plans import jobs, table_jobs
 from likewise.session import run_dir
@@ -30,39 +30,66 @@ def newest_first(log, parts=3):
     return [days.where(F.col("_d") == k).drop("_d") for k in range(parts, 0, -1)]
 
 
+def new_table():
+    return f"swipes_{uuid.uuid4().hex[:12]}"
+
+
 def test_ingest_over_restarts_and_rewrites(spark, sf01):
-    base = run_dir(spark, "restarts")
+    base, table = run_dir(spark, "restarts"), new_table()
     users = jobs.members(spark, sf01)
     for number, piece in enumerate(newest_first(jobs.swipe_log(spark, sf01))):
         piece.write.mode("append").parquet(f"{base}/log")
-        run_ingest_pipeline(spark, f"{base}/log", users, f"{base}/table", f"{base}/checkpoint",
+        run_ingest_pipeline(spark, f"{base}/log", users, table, f"{base}/checkpoint",
                             available_now=True).awaitTermination()
         if number == 1:
-            clustering.compact_swipe_table(spark, f"{base}/table")
-            # The last batch comes again, as after a crash between commit and checkpoint.
-            assert not tables.append_swipe_rows(spark, f"{base}/table", tables.read_swipe_table(spark, f"{base}/table"),
-                                                batch=(f"{base}/checkpoint", 1))
+            clustering.compact_swipe_table(spark, table)
+            # The last batch comes again, as after a crash between its write and the checkpoint.
+            before = tables.read_swipe_table(spark, table).count()
+            again = tables.stored_swipes(spark, table).checkpoint()
+            tables.append_swipe_rows(spark, table, again, may_repeat=True)
+            assert tables.read_swipe_table(spark, table).count() == before
     want = rows_of(table_jobs.swipe_table_batch(spark, sf01))
-    assert rows_of(tables.read_swipe_table(spark, f"{base}/table")) == want
+    assert rows_of(tables.read_swipe_table(spark, table)) == want
     assert any(r[-1] == "" for r in want) and any(r[-1] is None for r in want)
     for region in ("", None):
-        got = tables.scan_swipe_table(spark, f"{base}/table", regions=[region])
+        got = tables.scan_swipe_table(spark, table, regions=[region])
         assert rows_of(got) == [r for r in want if r[-1] == region]
-    untouched = {r[0] for r in tables.stored_swipes(spark, f"{base}/table").select("part").distinct().collect()}
     for _ in range(2):
-        clustering.backfill_swipe_table(spark, f"{base}/table", jobs.swipe_log(spark, sf01), users, "2026-03-20", "2026-03-22")
-        assert rows_of(tables.read_swipe_table(spark, f"{base}/table")) == want
-    assert untouched
-
-
-def test_two_writers_never_share_a_version(spark):
-    table = f"{run_dir(spark, 'writers')}/{uuid.uuid4().hex}"
-    assert tables.commit(spark, table, [], ["a"], ("s", 0)) and not tables.commit(spark, table, [], ["b"], ("s", 0))
-    assert not tables.files.publish_text(spark, f"{table}/_log/{1:012d}.json", "{}")
-    assert tables.commit(spark, table, ["a"], ["c"])
-    assert tables.current_version(spark, table) == (2, ["c"], {"s": 0})
-    with pytest.raises(ValueError):
-        tables.commit(spark, table, ["a"], ["d"])
+        clustering.backfill_swipe_table(spark, table, jobs.swipe_log(spark, sf01), users, "2026-03-20", "2026-03-22")
+        assert rows_of(tables.read_swipe_table(spark, table)) == want
+
+
+def test_a_trigger_writes_one_file_per_partition(spark, sf01):
+    """Adaptive execution is off inside a stream with state, so it must not be needed."""
+    table = new_table()
+    rows = tables.with_region_folder(swipe_table_rows(
+        jobs.swipe_log(spark, sf01), jobs.members(spark, sf01), ["topic", "partition", "offset"]).withColumn("ingest", F.lit("live")))
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        tables.create_swipe_table(spark, table)
+        tables.append_swipe_rows(spark, table, rows)
+        stored = tables.stored_swipes(spark, table)
+        sizes = {(r[0], r[1]): r[2] for r in stored.groupBy(*tables.STORED_PARTITIONS).count().collect()}
+        assert len(stored.inputFiles()) == len(sizes)
+        # A partition with many rows is split over several tasks.
+        placed = tables.gathered(rows, 10).select(*tables.STORED_PARTITIONS, F.spark_partition_id().alias("task")).distinct()
+        tasks = placed.groupBy(*tables.STORED_PARTITIONS).count().collect()
+        assert max(r[2] for r in tasks) > 1 and all(r[2] == 1 for r in tasks if sizes[r[0], r[1]] <= 10)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+
+
+def test_rewrite_refuses_a_table_that_grew_meanwhile(spark, sf001):
+    table = table_jobs.build_swipe_table(spark, sf001)
+    folder, count = tables.table_folder(spark, table), tables.read_swipe_table(spark, table).count()
+
+    def slow(rows):
+        tables.append_swipe_rows(spark, table, tables.stored_swipes(spark, table).limit(1).withColumn("ingest", F.lit("other")))
+        return rows
+
+    with pytest.raises(RuntimeError):
+        tables.replace_table(spark, table, slow)
+    assert tables.table_folder(spark, table) == folder and tables.read_swipe_table(spark, table).count() == count + 1
 
 
 def test_matcher_keeps_waiting_likes_over_restarts(spark):
@@ -121,14 +148,30 @@ def test_last_write_in_log_order_wins_across_batches(spark):
     store = run_dir(spark, "order")
     schema = "pk string, sk string, partner_id string, match_id string, match_ts long"
     tables.put_timeline_items(spark, store, spark.createDataFrame([("p", "s", "x", "seed", 1), ("q", "s", "x", "old", 1)], schema))
-    for batch, (minute, match_id) in enumerate([(5, "new"), (3, "late")]):
+    for minute, match_id in [(5, "new"), (3, "late"), (5, "new")]:
         item = spark.createDataFrame([("p", "s", "x", match_id, 1)], schema).withColumns({
             "log_time": F.lit(f"2026-03-02 00:0{minute}:00").cast("timestamp"), "partition": F.lit(0),
             "offset": F.lit(minute).cast("long")})
-        tables.put_timeline_items(spark, store, item, batch=("s", batch))
+        tables.put_timeline_items(spark, store, item)
     assert {r["pk"]: r["match_id"] for r in tables.read_timeline(spark, store).collect()} == {"p": "new", "q": "old"}
 
 
+def test_timeline_buckets(spark, sf001):
+    """An owner's read touches one bucket, and a write rewrites only the buckets of its owners."""
+    store = run_dir(spark, "buckets")
+    items = jobs.timeline_items(spark, sf001)
+    tables.put_timeline_items(spark, store, items)
+    assert rows_of(tables.read_timeline(spark, store)) == rows_of(items)
+    owner = items.groupBy("pk").count().orderBy(F.desc("count"), "pk").first()["pk"]
+    own = tables.read_timeline(spark, store, owner)
+    assert rows_of(own) == rows_of(items.where(F.col("pk") == owner))
+    before = set(tables.read_timeline(spark, store).inputFiles())
+    tables.put_timeline_items(spark, store, own.limit(1).withColumn("partner_id", F.lit("new")).checkpoint())
+    after = set(tables.read_timeline(spark, store).inputFiles())
+    assert len(before) > 1 and len(after - before) == len(before - after) == 1
+    assert tables.read_timeline(spark, store).count() == items.count()
+
+
 def test_values_after_the_object_are_refused(spark):
     good = '{"matchId":"m","userAId":"a","userBId":"b","timestamp":1}'
     values = [good, f" {good} ", f"{good} xyz", f"{good}{good}", f"{good},{good}", "[]", "", None]
