@@ -205,7 +205,7 @@ def likes_only(swipes: DataFrame) -> DataFrame:
     )
 
 
-def walk_input(swipes: DataFrame, clock_ms: Column, order: Sequence[str]) -> DataFrame:
+def walk_input(swipes: DataFrame, clock_ms: Column, order: Sequence[str | Column]) -> DataFrame:
     """Shape valid likes of ``swipes`` for :func:`pair_walk`."""
     lo, hi = pair_columns(F.col("user_id"), F.col("target_id"))
     return likes_only(swipes).select(

@@ -93,7 +93,8 @@ def decoded_swipes(spark: SparkSession, data_dir: str) -> DataFrame:
 # --------------------------------------------------------------------------
 
 
-def _request_walk(spark: SparkSession, data_dir: str, as_of_ms: int | None = None) -> DataFrame:
+def request_walk(spark: SparkSession, data_dir: str, as_of_ms: int | None = None) -> DataFrame:
+    """The matcher's walk over the request journal, up to an instant."""
     reqs = requests(spark, data_dir)
     if as_of_ms is not None:
         reqs = reqs.where(F.unix_millis("received_at") <= F.lit(as_of_ms))
@@ -102,7 +103,7 @@ def _request_walk(spark: SparkSession, data_dir: str, as_of_ms: int | None = Non
 
 
 def _request_matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    return matches_from_walk(_request_walk(spark, data_dir), REQUEST_ORDER)
+    return matches_from_walk(request_walk(spark, data_dir), REQUEST_ORDER)
 
 
 def detect_matches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,7 +122,7 @@ def swipe_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
              .select("request_id", "user_id", "target_id", "received_at",
                      F.when(~F.col("is_like"), F.lit("pass")).otherwise(F.lit("invalid"))
                      .alias("outcome")))
-    walked = (_request_walk(spark, data_dir)
+    walked = (request_walk(spark, data_dir)
               .where(F.col("outcome").isin(STORED, MATCHED, DUPLICATE))
               .select("request_id",
                       F.col("u").alias("user_id"),
@@ -138,14 +139,14 @@ def _max_received_ms(spark: SparkSession, data_dir: str) -> int:
 def pending_likes(spark: SparkSession, data_dir: str, as_of_ms: int | None = None) -> DataFrame:
     """Likes still waiting at ``as_of_ms`` (default: the newest request), with expiry."""
     as_of_ms = as_of_ms if as_of_ms is not None else _max_received_ms(spark, data_dir)
-    walk = _request_walk(spark, data_dir, as_of_ms)
+    walk = request_walk(spark, data_dir, as_of_ms)
     return pending_from_walk(walk, as_of_ms)
 
 
 def expired_likes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Waits that lapsed unanswered, per UTC day of expiry, with self-likes."""
     end_ms = _max_received_ms(spark, data_dir)
-    expired = expirations_from_walk(_request_walk(spark, data_dir), end_ms)
+    expired = expirations_from_walk(request_walk(spark, data_dir), end_ms)
     from likewise.functions.time import utc_date_of_ms
 
     return (expired.groupBy(utc_date_of_ms(F.col("expired_at")).alias("expiry_date"))
@@ -154,7 +155,7 @@ def expired_likes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _match_waits(spark: SparkSession, data_dir: str) -> DataFrame:
-    walk = _request_walk(spark, data_dir)
+    walk = request_walk(spark, data_dir)
     return (walk.where(F.col("outcome") == MATCHED)
             .select(F.col("request_id").alias("seq"),
                     F.col("waiting").alias("user_a_id"),
@@ -359,10 +360,7 @@ def distinct_admirers_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def replay_log_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Batch replay of the live matcher over the whole retained swipe log."""
-    swipes = decoded_swipes(spark, data_dir)
-    likes = walk_input(swipes, F.unix_millis("timestamp"), LOG_ORDER)
-    walk = pair_walk(likes, LOG_ORDER, FIFTEEN_DAYS_MS)
-    return (matches_from_walk(walk, LOG_ORDER)
+    return (matches_from_walk(_log_walk(spark, data_dir), LOG_ORDER)
             .select("user_a_id", "user_b_id", "match_ts", "partition", "offset"))
 
 
@@ -550,5 +548,5 @@ def like_back_model(spark: SparkSession, data_dir: str) -> DataFrame:
     end_ms = _max_received_ms(spark, data_dir)
     if end_ms is None:
         return spark.createDataFrame([], "user_id string, target_id string, since timestamp, expires_at timestamp, p_return double")
-    walk = _request_walk(spark, data_dir).checkpoint()  # labels and waiting likes both come from it
+    walk = request_walk(spark, data_dir).checkpoint()  # labels and waiting likes both come from it
     return like_back.score_pending(reqs, walk, members(spark, data_dir), end_ms)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from likewise.schemas import LOG_SCHEMA
 from likewise.sources import files
+from likewise.sources.deliveries import first_deliveries
 
 LOG_COLUMNS = [f.name for f in LOG_SCHEMA.fields]
 RECORD_ID = ["topic", "partition", "offset"]
@@ -22,13 +23,15 @@ def read_log(spark: SparkSession, src: str, *, stream: bool = False,
              fmt: str = "parquet", starting: str = "earliest",
              fail_on_data_loss: bool = False,
              max_per_trigger: int | None = None,
-             options: dict[str, str] | None = None) -> DataFrame:
+             options: dict[str, str] | None = None, start_dir: str | None = None) -> DataFrame:
     """Read a log as a batch or streaming DataFrame with the declared record schema.
 
     ``src`` is a Parquet folder or file, or for ``fmt="kafka"`` the topic name
     (broker settings go in ``options``).  ``starting`` is ``earliest`` or
-    ``latest``; ``fail_on_data_loss=False`` goes on past offsets lost to
-    retention.  ``max_per_trigger`` caps records (Kafka) or files (Parquet)
+    ``latest``: a stream over a folder then skips the records that are there at its
+    first start.  Where each partition began is kept in ``start_dir``, beside the
+    stream's checkpoint, so that a restart skips nothing more.
+    ``fail_on_data_loss=False`` goes on past offsets lost to retention.  ``max_per_trigger`` caps records (Kafka) or files (Parquet)
     per micro-batch.
     """
     opts = dict(options or {})
@@ -40,6 +43,17 @@ def read_log(spark: SparkSession, src: str, *, stream: bool = False,
             opts.setdefault("maxOffsetsPerTrigger", str(max_per_trigger))
         reader = spark.readStream if stream else spark.read
         return reader.format("kafka").options(**opts).load().select(*LOG_COLUMNS)
+    if stream and starting == "latest":
+        if not start_dir:
+            raise ValueError("a folder's stream that starts at the latest records needs start_dir")
+        if not files.list_names(spark, start_dir):
+            (read_log(spark, src, fmt=fmt, options=options).groupBy("topic", "partition")
+             .agg(F.max("offset").alias("last")).coalesce(1).write.format("parquet").save(start_dir))
+        begun = spark.read.schema("topic string, partition int, last long").parquet(start_dir)
+        log = read_log(spark, src, stream=True, fmt=fmt, max_per_trigger=max_per_trigger, options=options)
+        # One row per partition of the log.
+        return (log.join(F.broadcast(begun), ["topic", "partition"], "left")
+                .where(F.col("last").isNull() | (F.col("offset") > F.col("last"))).select(*LOG_COLUMNS))
     if stream:
         if max_per_trigger:
             opts.setdefault("maxFilesPerTrigger", str(max_per_trigger))
@@ -57,10 +71,10 @@ def dedupe_log(log: DataFrame) -> DataFrame:
 
     Copies of a record are identical, so which one survives does not matter.
     In batch this is one shuffle on the record id with map-side partial
-    de-duplication.  A stream keeps the ids seen in its state, without a time
-    limit: a log read unevenly, or a partition that lags by days, loses nothing.
+    de-duplication.  A stream keeps ranges of the offsets seen in its state, without a
+    time limit: a log read unevenly, or a partition that lags by days, loses nothing.
     """
-    return log.dropDuplicates(RECORD_ID)
+    return first_deliveries(log) if log.isStreaming else log.dropDuplicates(RECORD_ID)
 
 
 def write_log(records: DataFrame, dst: str, *, fmt: str = "parquet",

@@ -8,20 +8,19 @@ result is the newest version of each key across the batch folders.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming import StatefulProcessor, StreamingQuery
 
 from likewise.functions.time import DAY_MS, floor_ms, utc_day_start
 from likewise.operators.decode import OK, decode_swipes, normalize_swipes
 from likewise.operators.enrich import enrich_swipes
 from likewise.operators.matches import parse_matches
-from likewise.session import run_dir
+from likewise.session import rocksdb_state, run_dir
 from likewise.sources import logs as log_io
 
 
@@ -110,39 +109,39 @@ def live_swipe_trends_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 # Serial swiper alerts
 # --------------------------------------------------------------------------
 
-ALERT_SCHEMA = T.StructType([
-    T.StructField("user_id", T.StringType()),
-    T.StructField("window_ms", T.LongType()),
-    T.StructField("alert_ms", T.LongType()),
-])
-COUNT_STATE = T.StructType([
-    T.StructField("likes", T.LongType()),
-    T.StructField("alerted", T.BooleanType()),
-])
-
-
-def _serial_fn(min_likes: int, window_ms: int):
-    def on_member_day(key: tuple, batches: Iterator[pd.DataFrame],
-                      state: GroupState) -> Iterator[pd.DataFrame]:
-        user_id, window_start = key
-        likes, alerted = state.get if state.exists else (0, False)
-        rows = pd.concat(list(batches), ignore_index=True).sort_values(
-            ["t", "partition", "offset"], kind="stable")
-        alert = None
-        for t in rows["t"]:
-            likes += 1
-            if not alerted and likes >= min_likes:
-                alerted, alert = True, int(t)
-        state.update((likes, alerted))
-        if alert is not None:
-            yield pd.DataFrame([(user_id, int(window_start), alert)],
-                               columns=["user_id", "window_ms", "alert_ms"])
-
-    return on_member_day
+class LikeCounter(StatefulProcessor):
+    """Counts likes per member and window, and reports the like that reaches ``min_likes``."""
+
+    def __init__(self, min_likes: int):
+        self._min_likes = min_likes
+
+    def init(self, handle) -> None:
+        self._counts = handle.getMapState("likes", "user_id string, window_ms long", "likes long")
+
+    def handleInputRows(self, key: tuple, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+        columns = ["user_id", "window_ms", "micros", "partition", "offset"]
+        likes = defaultdict(list)  # the first likes of each member and window in this trigger: no more can matter
+        for frame in rows:
+            first = frame.sort_values(columns).groupby(["user_id", "window_ms"], sort=False).head(self._min_likes)
+            for user_id, window_ms, *place in zip(*(first[c].tolist() for c in columns), strict=True):
+                own = likes[user_id, window_ms]
+                own.append(place)
+                own.sort()
+                del own[self._min_likes:]
+        out = []
+        for window, own in likes.items():
+            count = (self._counts.getValue(window) or (0,))[0]
+            if count >= self._min_likes:
+                continue  # reported before
+            if count + len(own) >= self._min_likes:
+                out.append((*window, own[self._min_likes - count - 1][0]))
+            self._counts.updateValue(window, (count + len(own),))
+        if out:
+            yield pd.DataFrame(out, columns=["user_id", "window_ms", "alert_us"])
 
 
 def serial_swiper_alerts(swipes: DataFrame, *, min_likes: int = 5,
-                         window_ms: int = DAY_MS) -> DataFrame:
+                         window_ms: int = DAY_MS, buckets: int = 256) -> DataFrame:
     """One alert per (member, day) in the trigger that sees its ``min_likes``-th like.
 
     A member-day's count stays in the state, so likes that arrive days late
@@ -152,21 +151,21 @@ def serial_swiper_alerts(swipes: DataFrame, *, min_likes: int = 5,
                           & (F.coalesce(F.length("user_id"), F.lit(0)) > 0)
                           & (F.coalesce(F.length("target_id"), F.lit(0)) > 0)
                           & (F.col("user_id") != F.col("target_id")))
-             .select("user_id", "partition", "offset", "timestamp",
-                     F.unix_millis("timestamp").alias("t"))
-             .withColumn("window_ms", floor_ms(F.col("t"), window_ms)))
-    alerts = likes.groupBy("user_id", "window_ms").applyInPandasWithState(
-        _serial_fn(min_likes, window_ms), ALERT_SCHEMA, COUNT_STATE, "append",
-        GroupStateTimeout.NoTimeout)
+             .select("user_id", "partition", "offset", F.unix_micros("timestamp").alias("micros"),
+                     floor_ms(F.unix_millis("timestamp"), window_ms).alias("window_ms"),
+                     F.pmod(F.xxhash64("user_id"), F.lit(buckets)).alias("bucket")))
+    alerts = likes.groupBy("bucket").transformWithStateInPandas(
+        LikeCounter(min_likes), "user_id string, window_ms long, alert_us long", "append", "none")
     return alerts.select("user_id", F.timestamp_millis("window_ms").alias("window_start"),
-                         F.timestamp_millis("alert_ms").alias("alert_time"))
+                         F.timestamp_micros("alert_us").alias("alert_time"))
 
 
 def serial_swiper_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts raised while the swipe log streams in; all alerts at the end."""
     decoded = decode_swipes(_log_stream(spark, f"{data_dir.rstrip('/')}/swipe_log.parquet"))
     alerts = serial_swiper_alerts(decoded.where(F.col("status") == OK))
-    out = _run(spark, alerts, "serial-alerts", mode="append")
+    with rocksdb_state(spark):
+        out = _run(spark, alerts, "serial-alerts", mode="append")
     return spark.read.parquet(out).select("user_id", "window_start", "alert_time")
 
 

@@ -4,7 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from likewise.operators.decode import encode_swipe_records
+from likewise.operators.matches import parse_matches
+from likewise.operators.matching import pair_walk, walk_input
 from likewise.plans import jobs
+from likewise.session import run_dir
+from likewise.sources import logs
 from likewise.streaming import live, matcher, timeline_consumer
 
 
@@ -16,6 +21,38 @@ def test_live_matcher_equals_batch_replay(spark, sf001):
     assert live_matches.select("match_id").distinct().count() == live_matches.count()
 
 
+def test_warm_start_goes_on_where_the_journal_ends(spark, sf001):
+    """One walk over the journal and then the log gives the same matches."""
+    place = ["place", "partition", "offset"]
+    own = walk_input(jobs.requests(spark, sf001).withColumns(
+        {"place": F.lit(0), "partition": F.lit(0), "offset": F.col("request_id")}), F.unix_millis("received_at"), place)
+    log = walk_input(jobs.decoded_swipes(spark, sf001).withColumn("place", F.lit(1)), F.unix_millis("timestamp"), place)
+    walk = pair_walk(own.unionByName(log), place).where("outcome = 'matched' and place = 1")
+    want = walk.select("waiting", "u", "t", "partition", "offset").collect()
+    got = matcher.warm_start_matcher(spark, sf001)
+    assert sorted(tuple(r)[:5] for r in got.collect()) == sorted(map(tuple, want))
+    replay = jobs.replay_log_matches(spark, sf001)
+    assert got.where("not from_journal").join(replay, replay.columns, "left_anti").count() <= got.where("from_journal").count()
+    assert got.where("from_journal").count() > 0
+
+
+def test_a_new_stream_skips_old_records_once(spark):
+    """Made-up swipes: the first three are old; the matcher is stopped while the last two arrive."""
+    base = run_dir(spark, "latest")
+    swipes = [(0, "a", "b"), (0, "c", "d"), (0, "e", "f"), (1, "b", "a"), (1, "g", "h"), (2, "h", "g"), (2, "a", "b")]
+    log = encode_swipe_records(spark.createDataFrame([(lot, u, t, True, i, i) for i, (lot, u, t) in enumerate(swipes)],
+                                                     "lot int, user_id string, target_id string, is_like boolean, timestamp long, offset long"))
+    log = log.select("lot", "key", "value", F.lit("swipes").alias("topic"), F.lit(0).alias("partition"), "offset",
+                     F.timestamp_millis("timestamp").alias("timestamp"))
+    for lot in range(3):
+        log.where(F.col("lot") == lot).drop("lot").write.mode("append").parquet(f"{base}/log")
+        for query in matcher.run_match_pipeline(spark, f"{base}/log", f"{base}/matches", f"{base}/bad", f"{base}/checkpoint",
+                                                available_now=True, starting="latest"):
+            query.awaitTermination()
+    found = parse_matches(logs.read_log(spark, f"{base}/matches")).select("user_a_id", "user_b_id", "offset")
+    assert sorted(map(tuple, found.collect())) == [("b", "a", 6), ("g", "h", 5)]
+
+
 def test_serial_alerts_equal_batch(spark, sf001):
     alerts = live.serial_swiper_stream(spark, sf001)
     batch = jobs.serial_swipers(spark, sf001)
