@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from likewise.functions.time import FIFTEEN_DAYS_MS
-from likewise.operators import activity, graph, matches, metrics, sketches, timeline, trends
+from likewise.operators import activity, graph, matches, metrics, recommend, sketches, timeline, trends
 from likewise.operators.decode import (
     OK,
     decode_swipes,
@@ -346,6 +346,13 @@ def reciprocity_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph.reciprocity_by_user(_log_edges(spark, data_dir))
 
 
+def recommend_targets(spark: SparkSession, data_dir: str, days: int = 7) -> DataFrame:
+    """Ten members for each member, learned from the swipes before the log's last ``days``, which can judge them."""
+    swipes = decoded_swipes(spark, data_dir)
+    end = swipe_log(spark, data_dir).agg(F.max("timestamp")).first()[0]
+    return recommend.recommend_targets(swipes, F.lit(end) - F.make_dt_interval(F.lit(days)))
+
+
 def like_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph.like_rank(_log_edges(spark, data_dir))
 
