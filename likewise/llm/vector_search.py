@@ -19,7 +19,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-_FAN_OUT, _LEAF = 16, 96
+_FAN_OUT, _LEAF = 64, 96
+_TIGHTER = 0.75  # a ball is split if the smaller balls bring its vectors so much closer to their centres
+_TOGETHER, _QUERIES = 2048, 512  # vectors and queries in one matrix product, but for larger leaves
 
 
 @dataclass
@@ -33,7 +35,12 @@ class Node:
 
 
 def cover_tree(vectors: np.ndarray, rows: np.ndarray | None = None, first: int | None = None) -> Node:
-    """Covers the vectors with balls around vectors chosen farthest-first, again and again."""
+    """Covers the vectors with balls around vectors chosen farthest-first, again and again.
+
+    A ball whose vectors have no nearer centres to go to stays a leaf, however
+    large: no bound could tell its parts apart, and one matrix product is the
+    quickest way through it.
+    """
     rows = np.arange(len(vectors)) if rows is None else rows
     first = rows[0] if first is None else first
     own = vectors[rows]
@@ -41,12 +48,14 @@ def cover_tree(vectors: np.ndarray, rows: np.ndarray | None = None, first: int |
     node = Node(vectors[first], float(nearest.max()), rows)
     if len(rows) <= _LEAF or node.radius == 0:
         return node
-    centres, ball = [first], np.zeros(len(rows), np.int64)
+    centres, ball, before = [first], np.zeros(len(rows), np.int64), nearest.mean()
     while len(centres) < _FAN_OUT and nearest.max() > 0:
         centres.append(rows[int(nearest.argmax())])
         distance = np.sqrt(((own - vectors[centres[-1]]) ** 2).sum(1))
         closer = distance < nearest
         ball[closer], nearest[closer] = len(centres) - 1, distance[closer]
+    if nearest.mean() > _TIGHTER * before:
+        return node
     node.children = [cover_tree(vectors, rows[ball == i], centre) for i, centre in enumerate(centres)]
     return node
 
@@ -72,21 +81,35 @@ class _Search:
     def worst(self, query: Node) -> float:
         return float(self.scores[query.rows, -1].min())
 
-    def compare(self, query: Node, leaf: Node) -> None:
-        """Scores all vectors of two leaves."""
-        if (id(query), id(leaf)) in self.searched:
+    def compare(self, query: Node, leaves: list[Node]) -> None:
+        """Scores the vectors of a query leaf against those of several leaves with one matrix product."""
+        leaves = [leaf for leaf in leaves if (id(query), id(leaf)) not in self.searched]
+        if not leaves:
             return
-        self.searched.add((id(query), id(leaf)))
-        scores = self.queries[query.rows] @ self.data[leaf.rows].T
-        ids = np.broadcast_to(self.data_ids[leaf.rows], scores.shape)
-        own = ids == self.query_ids[query.rows][:, None]
-        scores = np.where(own, -np.inf, scores)
-        some = scores.max(1) >= self.scores[query.rows, -1]
-        rows = query.rows[some]
-        scores = np.concatenate((self.scores[rows], scores[some]), 1)
-        ids = np.concatenate((self.ids[rows], np.where(own, np.iinfo(np.int64).max, ids)[some]), 1)
-        best = np.lexsort((ids, -scores), axis=1)[:, :self.scores.shape[1]]
-        self.scores[rows], self.ids[rows] = np.take_along_axis(scores, best, 1), np.take_along_axis(ids, best, 1)
+        self.searched.update((id(query), id(leaf)) for leaf in leaves)
+        columns = np.concatenate([leaf.rows for leaf in leaves])
+        for low in range(0, len(query.rows), _QUERIES):
+            self._rank(query.rows[low:low + _QUERIES], columns)
+
+    def _rank(self, queries: np.ndarray, columns: np.ndarray) -> None:
+        scores = self.queries[queries] @ self.data[columns].T
+        scores[self.data_ids[columns] == self.query_ids[queries][:, None]] = -np.inf
+        least, k = self.scores[queries, -1], self.scores.shape[1]
+        if len(columns) > k:  # no more than k of these can matter, but for ties
+            least = np.maximum(least, np.partition(scores, -k, axis=1)[:, -k])
+        row, column = np.nonzero((scores >= least[:, None]) & (scores > -np.inf))
+        touched = np.unique(row)
+        if not len(touched):
+            return
+        # The few new ones and the best so far are ranked together.
+        places = queries[touched]
+        owner = np.concatenate((np.repeat(np.arange(len(touched)), k), np.searchsorted(touched, row)))
+        value = np.concatenate((self.scores[places].ravel(), scores[row, column]))
+        ids = np.concatenate((self.ids[places].ravel(), self.data_ids[columns[column]]))
+        order = np.lexsort((ids, -value, owner))
+        starts = np.searchsorted(owner[order], np.arange(len(touched)))
+        best = order[starts[:, None] + np.arange(k)]
+        self.scores[places], self.ids[places] = value[best], ids[best]
 
     def seed(self, query: Node, data: Node) -> None:
         """Gives each query first scores from the most promising leaf."""
@@ -95,24 +118,26 @@ class _Search:
         if not query.children:
             while data.children:
                 data = data.children[int(self.bounds(query, data.children).argmax())]
-            self.compare(query, data)
+            self.compare(query, [data])
 
     def descend(self, query: Node, nodes: list[Node]) -> None:
         """Searches the query node in all data nodes that can still hold a better score."""
         nodes = [x for node in nodes for x in node.children or [node]]
-        bounds = self.bounds(query, nodes)
-        keep = np.flatnonzero(bounds >= self.worst(query))
+        keep = self.bounds(query, nodes) >= self.worst(query)
+        nodes = [node for node, kept in zip(nodes, keep, strict=True) if kept]
         if query.children:
             for child in query.children:
-                self.descend(child, [nodes[i] for i in keep])
-            return
-        for i in keep[np.argsort(-bounds[keep])]:
-            if bounds[i] < self.worst(query):
-                break
-            if nodes[i].children:
-                self.descend(query, nodes[i].children)
-            else:
-                self.compare(query, nodes[i])
+                self.descend(child, nodes)
+        elif any(node.children for node in nodes):
+            self.descend(query, nodes)
+        elif nodes:
+            bounds = self.bounds(query, nodes)
+            order = np.argsort(-bounds)
+            sizes = np.cumsum([len(nodes[i].rows) for i in order])
+            # The most promising leaves come first; each product raises what the next ones have to reach.
+            for part in np.split(order, np.searchsorted(sizes, np.arange(_TOGETHER, sizes[-1], _TOGETHER))):
+                worst = self.worst(query)
+                self.compare(query, [nodes[i] for i in part if bounds[i] >= worst])
 
 
 def search_block(queries: np.ndarray, query_ids: np.ndarray, data: np.ndarray, data_ids: np.ndarray,
@@ -174,6 +199,8 @@ def top_k(queries: DataFrame, data: DataFrame, k: int = 20, *, id_column: str =
         return pa.table({"query_id": np.repeat(query_ids, real.sum(1)), "id": ids[real], "score": scores[real]})
 
     keys = ["query_block", "data_block"]
+    # A stated number of partitions is kept: small in bytes, the pairs of blocks are much work.
+    left, right = (side.repartition(query_blocks * data_blocks, *keys) for side in (left, right))
     found = (left.groupBy(*keys).cogroup(right.groupBy(*keys))
              .applyInArrow(search, "query_id long, id long, score double"))
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
