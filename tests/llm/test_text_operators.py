@@ -161,6 +161,18 @@ def brute_contamination(text, items, window=10):
     return len(words), len(hit), len(held), hashlib.sha256(",".join(sorted(held)).encode()).hexdigest(), bool(hit)
 
 
+def brute_longest(text, item, window=10):
+    """The longest common run of words, if it has ``window`` words or the whole item: first place and length."""
+    words, own, best = words_of(text), words_of(item), (0, 0)
+    for at in range(len(words)):
+        for k in range(len(own)):
+            size = 0
+            while at + size < len(words) and k + size < len(own) and words[at + size] == own[k + size]:
+                size += 1
+            best = min(best, (-size, at))
+    return (best[1], -best[0]) if -best[0] >= max(1, min(window, len(own))) else None
+
+
 @pytest.mark.parametrize("block_bytes", [1 << 20, 120])
 def test_contamination_equals_brute_force(spark, made, block_bytes):
     rng = random.Random(5)
@@ -175,6 +187,14 @@ def test_contamination_equals_brute_force(spark, made, block_bytes):
         assert (row["n_words"], row["n_hit"], row["n_items"], row["items_sha256"], row["contaminated"]) == \
             brute_contamination(text, items), text
         assert row["text"] == text and row["longest_hit"] <= row["n_hit"]
+        longest = {str(k): brute_longest(text, item) for k, item in items}
+        assert {m["item"]: (m["first"], m["words"]) for m in row["matches"]} == {k: v for k, v in longest.items() if v}
+    nameless = decontamination.find_contamination(docs, tests.select(F.lit(None).cast("long").alias("item_id"), "text"))
+    assert {r["doc_id"]: r["n_hit"] for r in nameless.collect()} == {i: r["n_hit"] for i, r in got.items()}
+    assert nameless.where("n_items > 0").count() == 0
+    clashing = docs.select("*", *[F.lit(7).alias(c) for c in ("_text", "runs", "kept", "_items", "item")])
+    found = decontamination.find_contamination(clashing, tests)
+    assert found.columns[:7] == clashing.columns and found.where("kept = 7 and runs = 7").count() == len(texts)
     assert decontamination.find_contamination(made, tests.limit(0)).where("contaminated").count() == 0
     assert decontamination.find_contamination(empty(spark), tests).count() == 0
 
