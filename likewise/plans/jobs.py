@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from likewise.functions.time import FIFTEEN_DAYS_MS
-from likewise.operators import activity, graph, matches, metrics, recommend, sketches, timeline, trends
+from likewise.operators import activity, delivery, graph, matches, metrics, recommend, sketches, timeline, trends
 from likewise.operators.decode import (
     OK,
     decode_swipes,
@@ -36,6 +36,7 @@ from likewise.operators.matching import (
     pending_from_walk,
     walk_input,
 )
+from likewise.schemas import RECEIPT_SCHEMA
 from likewise.session import run_dir
 from likewise.sources import logs as log_io
 from likewise.sources import tables
@@ -267,6 +268,19 @@ def publish_swipe_requests(spark: SparkSession, data_dir: str, dst: str | None =
     return out
 
 
+def audit_swipe_delivery(spark: SparkSession, data_dir: str, dst: str | None = None) -> DataFrame:
+    """Whether each accepted swipe reached the log; those that did not are published again to ``dst``."""
+    receipts = spark.read.schema(RECEIPT_SCHEMA).parquet(_path(data_dir, "swipe_receipts"))
+    base = run_dir(spark, "delivery-audit")
+    delivery.delivery_statuses(receipts, swipe_log(spark, data_dir)).write.parquet(f"{base}/statuses")
+    statuses = spark.read.parquet(f"{base}/statuses")  # the report and the records to publish agree
+    lost = encode_swipe_records(statuses.where(F.col("status") != delivery.DELIVERED).select("request_id", "swipe.*"))
+    log_io.write_log(lost.select("key", "value", F.lit("swipes").alias("topic"), log_io.log_partition("key"),
+                                 F.col("request_id").alias("offset"), F.current_timestamp().alias("timestamp")),
+                     dst or f"{base}/swipe-log")
+    return statuses.select("request_id", "status")
+
+
 # --------------------------------------------------------------------------
 # Swipe log
 # --------------------------------------------------------------------------

@@ -26,6 +26,9 @@ REQUEST_SCHEMA = T.StructType(
     ]
 )
 
+# Requests with the log record that confirmed each, if any.
+RECEIPT_SCHEMA = T.StructType(REQUEST_SCHEMA.fields + LOG_SCHEMA.fields[2:5])
+
 # Member dimension.
 MEMBER_SCHEMA = T.StructType(
     [
