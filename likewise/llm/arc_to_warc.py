@@ -27,10 +27,11 @@ from likewise.session import run_dir
 
 IDENTICAL_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _BLOCK_BYTES = 8 << 20
+_PIECE_BYTES = 16 << 10
 
 
 class ArcRecord(NamedTuple):
-    """``offset`` is the place of the header line in the archive."""
+    """``offset`` is the place of the header line in the plain archive."""
 
     offset: int
     fields: dict[str, str]
@@ -43,12 +44,35 @@ class ArcRecord(NamedTuple):
         return end + 4 if end >= 0 else 0
 
 
+def gzip_members(data: bytes) -> Iterator[bytes]:
+    """Contents of the gzip members that follow each other in ``data``.
+
+    Raises ValueError for a member that is cut or damaged.
+    """
+    view, at = memoryview(data), 0
+    while at < len(view):
+        member, content = zlib.decompressobj(31), []
+        while not member.eof:
+            piece = view[at:at + _PIECE_BYTES]  # what follows the member is copied, so little is given at once
+            if not piece:
+                raise ValueError("cut gzip member")
+            try:
+                content.append(member.decompress(piece))
+            except zlib.error as error:
+                raise ValueError(f"damaged gzip member near byte {at}") from error
+            at += len(piece) - len(member.unused_data)
+        yield b"".join(content)
+
+
 def read_arc(data: bytes) -> Iterator[ArcRecord]:
-    """Records of an ARC file of version 1 or 2, without its version block.
+    """Records of an ARC file of version 1 or 2, plain or gzipped, without its version block.
 
-    Raises ValueError for a header that does not fit the version block and for
-    a record that is shorter than its declared length.
+    A gzipped file may be one member or, as crawlers write it, one for each record;
+    places of records are those in the plain file.  Raises ValueError for a header that
+    does not fit the version block and for a record that is shorter than its declared length.
     """
+    if data[:2] == b"\x1f\x8b":
+        data = b"".join(gzip_members(data))
     names: list[str] = []
     at = 0
     while at < len(data):
@@ -109,10 +133,7 @@ def warc_record(archive: str, record: ArcRecord, refers_to: tuple[str, int] | No
 
 def read_warc(data: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
     """Fields and block of each record of compressed WARC data; checks lengths and block digests."""
-    while data:
-        member = zlib.decompressobj(31)
-        record = member.decompress(data)
-        data = member.unused_data
+    for record in gzip_members(data):
         head, _, rest = record.partition(b"\r\n\r\n")
         lines = head.decode().split("\r\n")
         fields = dict(line.split(": ", 1) for line in lines[1:])

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 
 import numpy as np
@@ -80,6 +81,18 @@ def test_archives_round_trip(spark):
     assert arc_to_warc.archive_round_trip(frame.limit(0)).count() == 0
 
 
+def test_compressed_archives():
+    records = [(f"http://x/{i}", b"HTTP/1.1 200 OK\r\n\r\n" + bytes([i % 256]) * i) for i in range(300)]
+    plain = arc(2, records)
+    want = list(arc_to_warc.read_arc(plain))
+    places = [0, *(r.offset for r in want), len(plain)]
+    by_record = b"".join(gzip.compress(plain[a:b]) for a, b in zip(places, places[1:]))
+    assert len(want) == 300 and list(arc_to_warc.read_arc(gzip.compress(plain))) == want == list(arc_to_warc.read_arc(by_record))
+    for bad in (by_record[:-9], by_record[:40] + b"xxxx" + by_record[44:]):
+        with pytest.raises(ValueError):
+            list(arc_to_warc.read_arc(bad))
+
+
 def test_bad_archives_are_refused():
     good = arc(1, [("http://x/", b"abc")])
     assert [r.content for r in arc_to_warc.read_arc(good)] == [b"abc"]
