@@ -10,6 +10,21 @@ def _links(a: str, b: str, edges: DataFrame) -> DataFrame:
     return edges.select(F.least(a, b).alias("low"), F.greatest(a, b).alias("high")).where("low != high").distinct()
 
 
+#: A node with more links than this, and than this part of all rows, is joined without a shuffle.
+_HEAVY_LINKS, _HEAVY_PART = 1000, 1 / 1000
+
+
+def _with_lowest(rows: DataFrame, lowest: DataFrame, size: int) -> DataFrame:
+    """Adds ``m`` to each row's node ``u``; ``lowest`` has ``u``, ``m`` and the node's number of rows ``n``.
+
+    Rows of a node with very many links stay where they are, so no task gets all
+    of them.  Of ``size`` rows at most a thousand nodes can have so many, and
+    only these nodes are broadcast.
+    """
+    heavy = F.broadcast(lowest.where(F.col("n") > max(_HEAVY_LINKS, size * _HEAVY_PART)).drop("n"))
+    return rows.join(heavy, "u").unionByName(rows.join(heavy, "u", "left_anti").join(lowest.drop("n"), "u"))
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """Labels each id in ``a`` or ``b`` with the smallest id it is connected with: ``id``, ``component``.
 
@@ -18,20 +33,21 @@ def connected_components(edges: DataFrame) -> DataFrame:
     checkpointed; the driver sees only a checksum of it.
     """
     edges = _links("a", "b", edges).checkpoint()  # the rounds read it several times
-    before = None
+    before, size = None, edges.count()
     while True:
         # Large star: neighbours above a node move to the lowest of its neighbours.
         both = edges.select(F.col("low").alias("u"), F.col("high").alias("v")).unionAll(
             edges.select(F.col("high").alias("u"), F.col("low").alias("v")))
-        lowest = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
-        edges = _links("m", "v", both.where("v > u").join(lowest, "u"))
+        lowest = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"), F.count("*").alias("n"))
+        edges = _links("m", "v", _with_lowest(both.where("v > u"), lowest, 2 * size))
         # Small star: a node and its lower neighbours move to the lowest of them.
-        lowest = edges.groupBy(F.col("high").alias("u")).agg(F.min("low").alias("m"))
-        moved = edges.join(lowest, edges["high"] == lowest["u"]).select("m", F.explode(F.array("low", "u")).alias("v"))
+        edges = edges.select("low", F.col("high").alias("u"))
+        lowest = edges.groupBy("u").agg(F.min("low").alias("m"), F.count("*").alias("n"))
+        moved = _with_lowest(edges, lowest, size).select("m", F.explode(F.array("low", "u")).alias("v"))
         edges = _links("m", "v", moved).checkpoint()
         now = edges.agg(F.count("*"), F.bit_xor(F.xxhash64("low", "high"))).first()
         if now == before or not now[0]:
             break
-        before = now
+        before, size = now, now[0]
     return (edges.select(F.col("high").alias("id"), F.col("low").alias("component"))
             .unionAll(edges.select(F.col("low").alias("id"), F.col("low").alias("component")).distinct()))

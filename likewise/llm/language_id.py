@@ -190,8 +190,8 @@ def labelled_sample(docs: DataFrame, per_language: int, id_column: str, text_col
     """
     usable = docs.where(F.col(text_column).isNotNull() & F.col(language_column).isNotNull() & ~held_out(id_column))
     order = Window.partitionBy(language_column).orderBy(F.xxhash64(F.col(id_column).cast("string")), id_column)
-    chosen = (usable.select(id_column, language_column).withColumn("_rank", F.row_number().over(order))
-              .where(F.col("_rank") <= per_language).select(id_column).collect())
+    chosen = (usable.select(id_column, language_column).select(id_column, F.row_number().over(order).alias("rank"))
+              .where(F.col("rank") <= per_language).select(id_column).collect())
     if not chosen:
         return []
     rows = usable.where(F.col(id_column).isin([r[0] for r in chosen])).select(text_column, language_column, id_column)
@@ -213,11 +213,12 @@ def identify_languages(docs: DataFrame, per_language: int = 100, *, id_column: s
     kept = [c for c in (docs.columns if returned is None else returned) if c not in added]
     samples = labelled_sample(docs, per_language, id_column, text_column, language_column)
     has_letter = F.coalesce(F.col(text_column).rlike(r"\p{L}"), F.lit(False))
-    rows = docs.select(F.col(text_column).alias("_text"), has_letter.alias("_has_letter"), *kept,
-                       held_out(id_column).alias("held_out"))
+    # The input's own columns travel in one struct, where their names can't clash with others.
+    rows = docs.select(F.col(text_column).alias("text"), has_letter.alias("has_letter"),
+                       F.struct(*[F.col(f"`{c}`") for c in kept]).alias("kept"), held_out(id_column).alias("held_out"))
     if not samples:
-        language = F.when(F.col("_has_letter"), F.lit(unlearned)).otherwise(F.lit(UNDETERMINED))
-        return rows.select(*kept, "held_out", language.alias("lang_pred"), F.lit(0.0).alias("score"))
+        language = F.when(F.col("has_letter"), F.lit(unlearned)).otherwise(F.lit(UNDETERMINED))
+        return rows.select("kept.*", "held_out", language.alias("lang_pred"), F.lit(0.0).alias("score"))
     shared = docs.sparkSession.sparkContext.broadcast(train(samples))
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -230,5 +231,5 @@ def identify_languages(docs: DataFrame, per_language: int = 100, *, id_column: s
                 [*batch.columns[2:], pa.array(np.where(letters, names[chances.argmax(1)], UNDETERMINED), pa.string()),
                  pa.array(np.where(letters, chances.max(1), 0.0))], [*batch.schema.names[2:], "lang_pred", "score"])
 
-    schema = rows.select(*kept, "held_out").schema.add("lang_pred", "string").add("score", "double")
-    return rows.mapInArrow(predict, schema)
+    schema = rows.select("kept", "held_out").schema.add("lang_pred", "string").add("score", "double")
+    return rows.mapInArrow(predict, schema).select("kept.*", *added)

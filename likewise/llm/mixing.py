@@ -95,12 +95,14 @@ def mixed_documents(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), bud
     """
     plan = mix_sources(docs, weights, budget, most, id_column=id_column, text_column=text_column,
                        source_column=source_column, order_by=order_by)
-    plan = plan.select(F.col(id_column).alias("_mixed"), F.col("size").alias("_size"), F.col("taken").alias("_taken"))
-    copies = (docs.join(plan, F.col(id_column).eqNullSafe(F.col("_mixed")))
-              .where((F.col("_taken") > 0) | (F.col("_size") == 0))
-              .withColumn("_pass", F.explode(F.sequence(F.lit(0), F.greatest(
-                  F.lit(0), F.ceil(F.col("_taken") / F.expr("nullif(_size, 0)")).cast("int") - 1, F.lit(0))))))
-    left = F.least(F.col("_size"), F.col("_taken") - F.col("_pass") * F.col("_size"))
-    cut = F.array_join(F.slice(F.regexp_extract_all(F.col(text_column), F.lit(WORD), F.lit(0)), 1, left.cast("int")), " ")
-    text = F.when(left < F.col("_size"), cut).otherwise(F.col(text_column))
-    return copies.withColumn(text_column, text).select(*docs.columns)
+    plan = plan.select(F.col(id_column).alias("mixed"), "size", "taken")
+    # The input's own columns travel in one struct, where their names can't clash with others.
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"))
+    copies = (rows.join(plan, F.col("doc")[id_column].eqNullSafe(F.col("mixed"))).where("taken > 0 OR size = 0")
+              .withColumn("repeat", F.explode(F.sequence(F.lit(0), F.greatest(
+                  F.lit(0), F.ceil(F.col("taken") / F.expr("nullif(size, 0)")).cast("int") - 1)))))
+    left = F.least(F.col("size"), F.col("taken") - F.col("repeat") * F.col("size"))
+    whole = F.col("doc")[text_column]
+    cut = F.array_join(F.slice(F.regexp_extract_all(whole, F.lit(WORD), F.lit(0)), 1, left.cast("int")), " ")
+    text = F.when(left < F.col("size"), cut).otherwise(whole)
+    return copies.select(*[(text if c == text_column else F.col("doc")[c]).alias(c) for c in docs.columns])

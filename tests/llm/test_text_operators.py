@@ -353,3 +353,23 @@ def test_vocabulary_folder_is_a_parameter(tmp_path):
     (tmp_path / "own.model").write_bytes(b"x")
     assert queries.vocabulary_file("own.model", str(tmp_path)) == b"x"
     assert io.BytesIO(queries.vocabulary_file("word_bpe_49k.json", os.environ["TOKENIZER_DIR"])).read(1) == b"{"
+
+
+def test_own_columns_may_have_any_name(spark, made):
+    """Columns with the names that the operators use inside come back as they went in."""
+    names = ["_text", "_has_letter", "_mixed", "_size", "_taken", "_pass", "_rank", "_row", "_items", "_runs", "text_", "has_letter",
+             "kept", "rank", "mixed", "size", "taken", "repeat", "doc", "runs", "item", "id", "a.b"]
+    docs = made.withColumns({name: F.concat(F.lit(name), F.col("doc_id").cast("string")) for name in names})
+    tests = spark.createDataFrame([("i", "no such passage")], "item_id string, text string")
+    for frame in (language_id.identify_languages(docs), decontamination.find_contamination(docs, tests),
+                  mixing.mixed_documents(docs)):
+        rows = frame.collect()
+        assert rows and all(r[name] == f"{name}{r['doc_id']}" for r in rows for name in names)
+
+
+def test_components_with_hot_nodes(spark):
+    """Made up: two stars too large for one task, joined by a chain, and a pair of their own."""
+    links = [(5, i) for i in range(100, 3100)] + [(i, 99_999) for i in range(5000, 7000)] + [(3000, 4000), (4000, 5500), (8, 9)]
+    found = connected_components(spark.createDataFrame(links, "a long, b long")).collect()
+    assert {r["id"]: r["component"] for r in found} == {i: 8 if i in (8, 9) else 5 for link in links for i in link}
+    assert len(found) == len({i for link in links for i in link})
