@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from likewise.llm import (decontamination, jaccard_join, language_id, mixing, personal_data, queries, sharding,
-                          token_counts, token_records)
+                          token_counts, token_records, words)
 from likewise.llm.components import connected_components
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -373,3 +373,35 @@ def test_components_with_hot_nodes(spark):
     found = connected_components(spark.createDataFrame(links, "a long, b long")).collect()
     assert {r["id"]: r["component"] for r in found} == {i: 8 if i in (8, 9) else 5 for link in links for i in link}
     assert len(found) == len({i for link in links for i in link})
+
+
+def test_long_columns_are_read_in_slices():
+    """A slice holds a bounded number of bytes or one text, and no row is lost."""
+    texts = ["a b", None, "é" * 40, "", "c" * 9, "d", "e f g"]
+    batch = pa.RecordBatch.from_pydict({"text": pa.array(texts, pa.string())})
+    for start in (0, 2):
+        slices = [part.column(0).to_pylist() for part in words.text_slices(batch.slice(start), 0, 10)]
+        assert sum(slices, []) == texts[start:]
+        assert all(len(part) == 1 or sum(len((t or "").encode()) for t in part) <= 10 for part in slices)
+        assert len(slices) > 2
+
+
+def test_language_scores_of_long_texts_are_added_up_in_parts(monkeypatch):
+    model = language_id.ByteGru(3)
+    column = pa.array(["one two three four five", None, "", "six", "seven eight nine ten " * 5], pa.string())
+    whole = language_id.LanguageReader(model).scores(column)
+    monkeypatch.setattr(language_id, "_HELD_WORDS", 4)
+    assert np.allclose(language_id.LanguageReader(model).scores(column), whole)
+
+
+def test_segments_travel_packed(spark):
+    """Many segments share a row, and one costs less than its hash, id and rule would as numbers of their own."""
+    rng = random.Random(4)
+    texts = [" ".join(str(rng.randrange(10**6)) for _ in range(600)) for _ in range(300)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "id long, text string").coalesce(1)
+    entries = jaccard_join._segment_entries(docs, 4, 85)
+    segments = jaccard_join.Segments(85)
+    count = sum(len(hashes) for own in jaccard_join.shingle_sets(pa.array(texts), 4) for hashes, _ in segments.of(own))
+    rows = entries.where("part >= 0").agg(F.count("*"), F.sum(F.length("segments")), F.sum(F.length("ids"))).first()
+    assert rows[0] <= 4096 < count / 8
+    assert rows[1] == 4 * count and rows[2] == 8 * count
