@@ -8,6 +8,7 @@ windows over edge DataFrames; iterative jobs cut their lineage with
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -148,9 +149,12 @@ def like_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) ->
     Each iteration joins ranks to edges on the source, sums shares per
     target (a partial aggregate, so a popular target is pre-summed in every
     task) and spreads the rank of members without likes evenly.  Ranks are
-    checkpointed every iteration so the plan stays one iteration long.
+    checkpointed every iteration so the plan stays one iteration long.  Edges
+    are dealt out by source once and stay there, so an iteration moves only
+    ranks and sums.
     """
     spark = edges.sparkSession
+    edges = edges.checkpoint()  # read for the vertices, the counts and the links
     outdeg = edges.groupBy(F.col("src").alias("id")).agg(F.count("*").alias("outdeg"))
     vertices = (edges.select(F.col("src").alias("id"))
                 .unionAll(edges.select(F.col("dst").alias("id"))).distinct()
@@ -161,7 +165,7 @@ def like_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) ->
     if n == 0:
         return spark.createDataFrame([], "user_id string, rank double")
     links = edges.join(outdeg.where(F.col("outdeg") > 0).select(F.col("id").alias("src"), "outdeg"),
-                       "src").checkpoint()
+                       "src").repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "src").persist(StorageLevel.DISK_ONLY)
     ranks = vertices.select("id", "outdeg", F.lit(1.0 / n).alias("rank"))
     for _ in range(iterations):
         dangling = ranks.where(F.col("outdeg") == 0).agg(F.sum("rank")).first()[0] or 0.0
@@ -174,6 +178,7 @@ def like_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) ->
                          (F.lit(base) + F.lit(damping) * F.coalesce(F.col("_in"), F.lit(0.0)))
                          .alias("rank"))
                  .checkpoint())
+    links.unpersist()
     return ranks.select(F.col("id").alias("user_id"), "rank")
 
 
