@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import functions as F
 
 from likewise.operators.decode import encode_swipe_records
@@ -79,3 +80,21 @@ def test_timeline_consumer_equals_batch_puts(spark, sf001):
     store = timeline_consumer.persist_match_timeline(spark, sf001)
     batch = jobs.timeline_after_log(spark, sf001)
     assert sorted(store.collect(), key=repr) == sorted(batch.select(*store.columns).collect(), key=repr)
+
+
+def test_matcher_gives_many_matches_in_parts():
+    """A bucket's likes are walked some thousand at a time, however many a trigger brings."""
+    class Waits(dict):
+        getValue, updateValue, removeKey = dict.get, dict.__setitem__, dict.pop
+
+    walk, count = matcher.PairMatcher(1000), 3 * matcher._HELD_LIKES
+    walk._waits = Waits({("a0", "b0"): ("b0", 5, True)})
+    likes = pd.DataFrame([(f"a{i}", f"b{i}", user, at, at * 1000, 0, 2 * i + at, "swipes")
+                          for i in range(count) for user, at in ((f"a{i}", 10), (f"b{i}", 11))],
+                         columns=["lo", "hi", "u", "t", "micros", "partition", "offset", "topic"])
+    found = list(walk.handleInputRows((0,), iter([likes[count:], likes[:count], likes[:5]]), None))
+    assert max(map(len, found)) <= matcher._HELD_LIKES
+    matches = pd.concat(found)
+    assert len(matches) == count and matches["lo"].is_unique
+    assert matches[matches["handed_over"]][["user_a_id", "user_b_id"]].values.tolist() == [["b0", "a0"]]
+    assert walk._waits == {("a0", "b0"): ("b0", 11, False)}
