@@ -17,9 +17,10 @@ import sentencepiece
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from likewise.llm import (decontamination, jaccard_join, language_id, mixing, personal_data, queries, sharding,
+from likewise.llm import (components, decontamination, jaccard_join, language_id, mixing, personal_data, queries, sharding,
                           token_counts, token_records, words)
 from likewise.llm.components import connected_components
+from likewise.llm.membership import part_by_membership
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long"
 # Made up for the tests: odd white space, stray control characters, scripts without spaces, repeated and missing texts.
@@ -405,3 +406,24 @@ def test_segments_travel_packed(spark):
     rows = entries.where("part >= 0").agg(F.count("*"), F.sum(F.length("segments")), F.sum(F.length("ids"))).first()
     assert rows[0] <= 4096 < count / 8
     assert rows[1] == 4 * count and rows[2] == 8 * count
+
+
+def test_components_of_long_chains_and_repeated_links_need_few_rounds(spark, monkeypatch):
+    chain = [(i, i + 1) for i in range(0, 3000)]
+    links = [*chain, *[(b, a) for a, b in chain[::7]], (5000, 5001), (5001, 5002), (7000, 7000)]
+    rounds = []
+    contracted = components._contracted
+    monkeypatch.setattr(components, "_contracted", lambda *args: rounds.append(1) or contracted(*args))
+    found = connected_components(spark.createDataFrame(links, "a long, b long").repartition(16)).collect()
+    assert sorted(map(tuple, found)) == [*((i, 0) for i in range(3001)), *((i, 5000) for i in range(5000, 5003))]
+    assert len(rounds) <= 8  # links of neighbours alone would need a dozen
+
+
+def test_rows_are_parted_by_possible_membership_without_losing_members(spark):
+    rows = spark.range(-5000, 5000).selectExpr("id", "'text' AS text")
+    possible, others = part_by_membership(rows, "id", spark.range(-5000, 5000, 10))
+    some, rest = {r.id for r in possible.collect()}, {r.id for r in others.collect()}
+    assert some >= set(range(-5000, 5000, 10))
+    assert not some & rest and len(some) + len(rest) == 10_000
+    assert len(some) < 2000  # a tenth are members, and few others are taken for some
+    assert part_by_membership(rows, "id", spark.range(0))[0].count() == 0
