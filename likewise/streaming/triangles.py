@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from likewise.operators.decode import OK, decode_swipes
+from likewise.operators.decode import OK, distinct_swipes
 from likewise.operators.matching import likes_only
 from likewise.session import run_dir
 from likewise.sources import logs
@@ -46,7 +46,7 @@ def closed_triangles(new: DataFrame, likes: DataFrame) -> DataFrame:
 def run_triangle_finder(spark: SparkSession, src: str, store: str, checkpoint: str, *, available_now: bool = False,
                         trigger: str = "1 minute", fmt: str = "parquet", max_per_trigger: int | None = None) -> StreamingQuery:
     """Starts the query that keeps likes and triangles in ``store``."""
-    swipes = decode_swipes(logs.dedupe_log(logs.read_log(spark, src, stream=True, fmt=fmt, max_per_trigger=max_per_trigger)))
+    swipes = distinct_swipes(logs.read_log(spark, src, stream=True, fmt=fmt, max_per_trigger=max_per_trigger))
     likes = likes_only(swipes.where(F.col("status") == OK)).where("user_id <> target_id")
 
     def update(batch: DataFrame, number: int) -> None:
