@@ -8,6 +8,7 @@ result is the newest version of each key across the batch folders.
 
 from __future__ import annotations
 
+from bisect import insort
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -17,15 +18,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StreamingQuery
 
 from likewise.functions.time import DAY_MS, floor_ms, utc_day_start
-from likewise.operators.decode import OK, decode_swipes, normalize_swipes
+from likewise.operators.decode import OK, distinct_swipes, normalize_swipes
 from likewise.operators.enrich import enrich_swipes
 from likewise.operators.matches import parse_matches
 from likewise.session import rocksdb_state, run_dir
 from likewise.sources import logs as log_io
 
 
-def _log_stream(spark: SparkSession, src: str) -> DataFrame:
-    return log_io.dedupe_log(log_io.read_log(spark, src, stream=True, starting="earliest"))
+def _swipe_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    return distinct_swipes(log_io.read_log(spark, f"{data_dir.rstrip('/')}/swipe_log.parquet", stream=True))
 
 
 def _start_versioned(updates: DataFrame, out: str, checkpoint: str, *,
@@ -69,7 +70,8 @@ def match_rate_updates(matches: DataFrame, bucket_ms: int = 60_000) -> DataFrame
 
 def match_rate_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Matches per minute from the match log as a stream; the final counts."""
-    stream = parse_matches(_log_stream(spark, f"{data_dir.rstrip('/')}/match_log.parquet"))
+    log = log_io.read_log(spark, f"{data_dir.rstrip('/')}/match_log.parquet", stream=True)
+    stream = parse_matches(log_io.dedupe_log(log))
     out = _run(spark, match_rate_updates(stream), "match-rate")
     return (latest_versions(spark, out, ["bucket_ms"])
             .select(F.timestamp_millis("bucket_ms").alias("bucket_start"), "matches"))
@@ -92,10 +94,8 @@ def live_swipe_trends_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily swipe trends kept current while the swipe log streams in."""
     from likewise.sources.tables import load_user_dim
 
-    d = data_dir.rstrip("/")
-    records = _log_stream(spark, f"{d}/swipe_log.parquet")
-    rows = enrich_swipes(normalize_swipes(decode_swipes(records)),
-                         load_user_dim(spark, f"{d}/member_profiles.parquet"))
+    rows = enrich_swipes(normalize_swipes(_swipe_stream(spark, data_dir)),
+                         load_user_dim(spark, f"{data_dir.rstrip('/')}/member_profiles.parquet"))
     out = _run(spark, swipe_trend_updates(rows), "swipe-trends")
     keys = ["swipe_date", "region", "subscription_tier"]
     rows = spark.read.parquet(out)
@@ -110,34 +110,38 @@ def live_swipe_trends_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 # --------------------------------------------------------------------------
 
 class LikeCounter(StatefulProcessor):
-    """Counts likes per member and window, and reports the like that reaches ``min_likes``."""
+    """Counts likes per member and window, and reports the like that reaches ``min_likes``.
+
+    A bucket's counts of one window are read and written together: one by one, the
+    calls to the state would take most of the time.
+    """
 
     def __init__(self, min_likes: int):
         self._min_likes = min_likes
 
     def init(self, handle) -> None:
-        self._counts = handle.getMapState("likes", "user_id string, window_ms long", "likes long")
+        self._counts = handle.getMapState("window_likes", "window_ms long", "user_ids array<string>, likes array<int>")
 
     def handleInputRows(self, key: tuple, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        columns = ["user_id", "window_ms", "micros", "partition", "offset"]
-        likes = defaultdict(list)  # the first likes of each member and window in this trigger: no more can matter
+        columns = ["window_ms", "user_id", "micros", "partition", "offset"]
+        likes = defaultdict(lambda: defaultdict(list))  # the first likes of each window and member in this trigger: no more can matter
         for frame in rows:
-            first = frame.sort_values(columns).groupby(["user_id", "window_ms"], sort=False).head(self._min_likes)
-            for user_id, window_ms, *place in zip(*(first[c].tolist() for c in columns), strict=True):
-                own = likes[user_id, window_ms]
-                own.append(place)
-                own.sort()
-                del own[self._min_likes:]
-        out = []
-        for window, own in likes.items():
-            count = (self._counts.getValue(window) or (0,))[0]
-            if count >= self._min_likes:
-                continue  # reported before
-            if count + len(own) >= self._min_likes:
-                out.append((*window, own[self._min_likes - count - 1][0]))
-            self._counts.updateValue(window, (count + len(own),))
-        if out:
-            yield pd.DataFrame(out, columns=["user_id", "window_ms", "alert_us"])
+            for window_ms, user_id, *place in sorted(zip(*(frame[c].tolist() for c in columns), strict=True)):
+                own = likes[window_ms][user_id]
+                if len(own) < self._min_likes or place < own[-1]:
+                    insort(own, place)
+                    del own[self._min_likes:]
+        for window_ms, members in likes.items():
+            counts = dict(zip(*(self._counts.getValue((window_ms,)) or ((), ())), strict=True))
+            out = []
+            for user_id, own in members.items():
+                count = counts.get(user_id, 0)
+                if count < self._min_likes <= count + len(own):
+                    out.append((user_id, window_ms, own[self._min_likes - count - 1][0]))
+                counts[user_id] = min(count + len(own), self._min_likes)
+            self._counts.updateValue((window_ms,), (list(counts), list(counts.values())))
+            if out:
+                yield pd.DataFrame(out, columns=["user_id", "window_ms", "alert_us"])
 
 
 def serial_swiper_alerts(swipes: DataFrame, *, min_likes: int = 5,
@@ -162,7 +166,7 @@ def serial_swiper_alerts(swipes: DataFrame, *, min_likes: int = 5,
 
 def serial_swiper_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts raised while the swipe log streams in; all alerts at the end."""
-    decoded = decode_swipes(_log_stream(spark, f"{data_dir.rstrip('/')}/swipe_log.parquet"))
+    decoded = _swipe_stream(spark, data_dir)
     alerts = serial_swiper_alerts(decoded.where(F.col("status") == OK))
     with rocksdb_state(spark):
         out = _run(spark, alerts, "serial-alerts", mode="append")
@@ -198,7 +202,7 @@ def hot_target_stream(spark: SparkSession, data_dir: str, share: float = 0.02) -
     """
     base = run_dir(spark, "hot-targets")
     counts_dir, flags_dir = f"{base}/counts", f"{base}/flags"
-    decoded = decode_swipes(_log_stream(spark, f"{data_dir.rstrip('/')}/swipe_log.parquet"))
+    decoded = _swipe_stream(spark, data_dir)
     updates = hot_target_counts(decoded.where(F.col("status") == OK))
 
     def write(batch: DataFrame, batch_id: int) -> None:
