@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from likewise.operators.decode import decode_swipes, normalize_swipes
+from likewise.operators.decode import distinct_swipes, normalize_swipes
 from likewise.operators.enrich import enrich_swipes
 from likewise.schemas import SWIPE_TABLE_COLUMNS
 from likewise.sources import logs as log_io
@@ -32,8 +32,7 @@ def enriched_swipe_stream(spark: SparkSession, src: str, users: DataFrame, *,
     log = log_io.read_log(spark, src, stream=True, fmt=fmt, starting="earliest",
                           fail_on_data_loss=False, max_per_trigger=max_per_trigger,
                           options=options)
-    records = log_io.dedupe_log(log)
-    rows = normalize_swipes(decode_swipes(records))
+    rows = normalize_swipes(distinct_swipes(log))
     return enrich_swipes(rows, users).select(*SWIPE_TABLE_COLUMNS, "topic", "partition", "offset")
 
 

@@ -11,6 +11,7 @@ from likewise.operators.decode import distinct_swipes
 from likewise.schemas import LOG_SCHEMA
 from likewise.session import run_dir
 from likewise.sources import logs
+from likewise.streaming.ingest import enriched_swipe_stream
 from likewise.streaming.live import LikeCounter
 
 
@@ -56,3 +57,7 @@ def test_records_are_decoded_before_copies_are_looked_for(spark):
         "checkpointLocation", f"{base}/checkpoint").trigger(availableNow=True).start().awaitTermination()
     found = spark.read.parquet(f"{base}/out").orderBy("offset").collect()
     assert [(r.status, r.event_timestamp) for r in found] == [("ok", times[0]), ("ok", times[1]), ("corrupt", None)]
+
+    users = spark.createDataFrame([], "user_id string, subscription_tier string, region string")
+    plan = enriched_swipe_stream(spark, f"{base}/log", users)._jdf.queryExecution().analyzed().toString()
+    assert plan.index("_keep_new(") < plan.index("decode_values(")  # what comes first is higher up
