@@ -8,6 +8,7 @@ import os
 import random
 import re
 import struct
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -427,3 +428,14 @@ def test_rows_are_parted_by_possible_membership_without_losing_members(spark):
     assert not some & rest and len(some) + len(rest) == 10_000
     assert len(some) < 2000  # a tenth are members, and few others are taken for some
     assert part_by_membership(rows, "id", spark.range(0))[0].count() == 0
+
+
+def test_looking_for_passages_takes_little_memory():
+    texts = pa.array(["some words of a text " * 200] * 1500)
+    tests = decontamination.test_suffixes([("item", "words of a test")], 10)
+    tracemalloc.start()
+    for start, stop in decontamination._shards(texts):
+        decontamination.scan(texts.slice(start, stop - start), tests, [[]] * (stop - start), [[]] * (stop - start))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 64 << 20
