@@ -439,3 +439,23 @@ def test_looking_for_passages_takes_little_memory():
     peak = tracemalloc.get_traced_memory()[1]
     tracemalloc.stop()
     assert peak < 64 << 20
+
+
+def test_tasks_of_the_near_copy_join_need_one_python_process(spark, capsys):
+    members = spark.createDataFrame([(1, "a text", 1, 0, 0)], "id long, text string, family long, i int, j int")
+    components._contracted(jaccard_join._family_links(members, 5, 80), "a", "b").explain()
+    steps = re.findall("MapInArrow|Exchange", capsys.readouterr().out)
+    assert steps.count("MapInArrow") == 2
+    assert steps[steps.index("MapInArrow") + 1] == "Exchange"
+
+
+def test_texts_are_sent_to_python_once(spark, made, capsys):
+    tests = spark.createDataFrame([("item", "words of a test")], "item_id string, text string")
+    for find in (language_id.identify_languages, lambda docs: decontamination.find_contamination(docs, tests)):
+        found = find(made)
+        assert found.columns[:len(made.columns)] == made.columns
+        found.explain()
+        sent = re.search(r"struct\(([^()]*)\) AS kept", capsys.readouterr().out).group(1)
+        assert "doc_id" in sent and "text" not in sent
+        only = find(made.select("doc_id", "lang", "text")).select("doc_id", "text")
+        assert sorted(only.collect(), key=str) == sorted(made.select("doc_id", "text").collect(), key=str)
